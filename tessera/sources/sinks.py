@@ -83,3 +83,34 @@ def write_text(df: DataFrame, path: str, fmt: str = "csv", header: bool = True)
     else:
         raise ValueError(fmt)
     return path
+
+
+def append_evolving(batch: DataFrame, path: str) -> DataFrame:
+    """Append ``batch`` to the Parquet table at ``path`` even when it brings new
+    columns, nested fields included; old rows read the new columns as null.
+
+    The table's schema grows by addition only: a column whose type changes raises.
+    Returns the table as read after the append, with the merged schema.
+    """
+    spark = batch.sparkSession
+    if table_exists(spark, path):
+        current = spark.read.option("mergeSchema", "true").parquet(path).schema
+        _check_additive(current, batch.schema, "")
+    batch.write.mode("append").option("compression", "snappy").parquet(path)
+    return spark.read.option("mergeSchema", "true").parquet(path)
+
+
+def _check_additive(old: StructType, new: StructType, prefix: str) -> None:
+    from pyspark.sql.types import ArrayType
+
+    new_fields = {f.name: f.dataType for f in new.fields}
+    for f in old.fields:
+        if f.name not in new_fields:
+            continue
+        a, b = f.dataType, new_fields[f.name]
+        while isinstance(a, ArrayType) and isinstance(b, ArrayType):
+            a, b = a.elementType, b.elementType
+        if isinstance(a, StructType) and isinstance(b, StructType):
+            _check_additive(a, b, f"{prefix}{f.name}.")
+        elif a != b:
+            raise TypeError(f"column {prefix}{f.name} changes type from {a.simpleString()} to {b.simpleString()}")
