@@ -44,6 +44,19 @@ def _kth(vals: DataFrame, k: int, lo: float, hi: float, below: int, n_band: int,
             cum += row.c
 
 
+def kth_smallest(df: DataFrame, column: str, k: int, buckets: int = 1024, small_band: int = 50_000) -> float | None:
+    """The k-th smallest (0-based) non-null value of ``column``; None when fewer values."""
+    vals = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = vals.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+        if k >= stats.n:
+            return None
+        return float(_kth(vals, k, stats.lo, stats.hi, 0, stats.n, buckets, small_band))
+    finally:
+        vals.unpersist()
+
+
 def exact_percentile(
     df: DataFrame, column: str, p: float, buckets: int = 1024, small_band: int = 50_000
 ) -> float | None:
