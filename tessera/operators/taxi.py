@@ -30,11 +30,9 @@ TRIAL_REG = [0.0, 0.0001, 0.0003, 0.001, 0.003, 0.01, 0.03, 0.1, 0.3, 1.0]
 
 
 def training_sample_columns(df: DataFrame, drop: list[str], target: str = "tip_amount") -> DataFrame:
-    """Rows with a target, the target renamed ``label``, listed columns dropped."""
-    kept = [c for c in df.columns if c not in drop]
-    return df.where(F.col(target).isNotNull()).select(
-        *[F.col(c).alias("label") if c == target else F.col(c) for c in kept]
-    )
+    """Rows with a target, listed columns dropped, the target last and renamed ``label``."""
+    kept = [c for c in df.columns if c not in drop and c != target]
+    return df.where(F.col(target).isNotNull()).select(*kept, F.col(target).alias("label"))
 
 
 def prepare(df: DataFrame) -> DataFrame:
