@@ -76,8 +76,8 @@ def segment_monthly_revenue(star: Star, as_of: int | None = None, months: int =
     with the as_of month, and the change from the same segment's previous month."""
     end = _as_of(star, as_of)
     first_month = _add_months(end.replace(day=1), -(months - 1))
-    tx = star.view(["segment"], ("amount",)).where(
-        F.col("transaction_date_key").between(_date_key(first_month), _date_key(end))
+    tx = star.view(
+        ["segment"], ("amount",), where=F.col("transaction_date_key").between(_date_key(first_month), _date_key(end))
     )
     monthly = tx.groupBy("segment", F.trunc("transaction_date", "month").alias("month")).agg(
         F.sum(cents("amount")).alias("c")
@@ -155,13 +155,17 @@ def high_risk_region_revenue(star: Star) -> DataFrame:
 def branch_volume_value(star: Star) -> DataFrame:
     """Volume, volume per active day and mean amount by branch, product category and loan type."""
     tx = star.view(["branch_city", "product_category", "loan_type"], ("branch_id", "amount"))
+    keys = ["branch_id", "branch_city", "product_category", "loan_type"]
+    # Two aggregation levels instead of a distinct count: per day first, then per group.
+    per_day = tx.groupBy(*keys, "transaction_date_key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"), F.count("amount").alias("m")
+    )
     return (
-        tx.groupBy("branch_id", "product_category", "loan_type")
+        per_day.groupBy(*keys)
         .agg(
-            F.first("branch_city", ignorenulls=True).alias("branch_city"),
-            F.count(F.lit(1)).alias("volume"),
-            F.count_distinct("transaction_date_key").alias("active_days"),
-            F.avg("amount").alias("mean_amount"),
+            F.sum("n").alias("volume"),
+            F.count(F.lit(1)).alias("active_days"),
+            F.try_divide(F.sum("s"), F.sum("m").cast("double")).alias("mean_amount"),
         )
         .select(
             "branch_id",
@@ -181,10 +185,9 @@ def urban_rural_fraud(
 ) -> DataFrame:
     """Fraud rate of urban against rural branches in Q1 and Q4 of the year before as_of's."""
     year = _as_of(star, as_of).year - 1
-    tx = star.view(["branch_city", "fraud_status"]).where(
-        F.col("transaction_date_key").between(year * 10000 + 101, year * 10000 + 1231)
-        & F.col("branch_city").isNotNull()
-    )
+    tx = star.view(
+        ["branch_city", "fraud_status"], where=F.col("transaction_date_key").between(year * 10000 + 101, year * 10000 + 1231)
+    ).where(F.col("branch_city").isNotNull())
     quarter = F.concat(F.lit("Q"), F.quarter("transaction_date").cast("string"))
     branch_class = F.when(F.col("branch_city").isin(*urban_cities), "urban").otherwise("rural")
     return (
@@ -203,10 +206,11 @@ def employee_high_value(star: Star, as_of: int | None = None, percentile: float
     this_q = _quarter_start(end)
     last_q = _add_months(this_q, -3)
     threshold = exact_percentile(star.transactions("amount"), "amount", percentile)
-    tx = star.view(["employee_name"], ("employee_id", "amount")).where(
-        F.col("transaction_date_key").between(_date_key(last_q), _date_key(this_q - dt.timedelta(days=1)))
-        & F.col("employee_name").isNotNull()
-    )
+    tx = star.view(
+        ["employee_name"],
+        ("employee_id", "amount"),
+        where=F.col("transaction_date_key").between(_date_key(last_q), _date_key(this_q - dt.timedelta(days=1))),
+    ).where(F.col("employee_name").isNotNull())
     if threshold is None:
         tx = tx.where(F.lit(False))
     else:
@@ -257,11 +261,11 @@ def loan_type_top_merchants(star: Star, as_of: int | None = None, n: int = 5) ->
     months (ties share a rank, so more than ``n`` rows can come back)."""
     end = _as_of(star, as_of)
     start = _add_months(end, -12)
-    tx = star.view(["merchant_name", "loan_type"], ("merchant_id",)).where(
-        (F.col("transaction_date_key") > _date_key(start))
-        & (F.col("transaction_date_key") <= _date_key(end))
-        & F.col("merchant_name").isNotNull()
-    )
+    tx = star.view(
+        ["merchant_name", "loan_type"],
+        ("merchant_id",),
+        where=(F.col("transaction_date_key") > _date_key(start)) & (F.col("transaction_date_key") <= _date_key(end)),
+    ).where(F.col("merchant_name").isNotNull())
     volume = tx.groupBy("loan_type", "merchant_id").agg(F.count(F.lit(1)).alias("volume"))
     w = Window.partitionBy("loan_type").orderBy(F.desc("volume"))
     return volume.withColumn("merchant_rank", F.rank().over(w).cast("int")).where(F.col("merchant_rank") <= n)
@@ -311,8 +315,10 @@ def quarterly_growth(star: Star, as_of: int | None = None, quarters: int = 12) -
     ``quarters`` calendar quarters ending with as_of's quarter."""
     end = _as_of(star, as_of)
     first_q = _add_months(_quarter_start(end), -3 * (quarters - 1))
-    tx = star.view(["transaction_type", "channel"], ("amount",)).where(
-        F.col("transaction_date_key").between(_date_key(first_q), _date_key(end))
+    tx = star.view(
+        ["transaction_type", "channel"],
+        ("amount",),
+        where=F.col("transaction_date_key").between(_date_key(first_q), _date_key(end)),
     )
     per_q = tx.groupBy("transaction_type", "channel", F.trunc("transaction_date", "quarter").alias("quarter_start")).agg(
         F.sum(cents("amount")).alias("c")

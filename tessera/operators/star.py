@@ -9,15 +9,17 @@ rows. The dimension side is tiny next to the fact; Spark's size-checked broadcas
 threshold turns these joins into map-side hash lookups, and a dimension that outgrows
 the threshold falls back to a sort-merge join on its own.
 
-Duplicate fact rows (the same transaction loaded twice) are removed once, on the
-projected columns only, before any join or aggregate.
+Duplicate fact rows (the same transaction loaded twice) are exact copies, so they are
+removed with a ``distinct`` over the projected columns (a hash aggregation that first
+dedups inside each map task), before any join. Row filters such as date windows are
+applied to the fact before that, where Catalyst pushes them into the Parquet scan.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -131,16 +133,19 @@ class Star:
     def load(cls, spark: SparkSession, fact_path: str, dims_path: str) -> "Star":
         return cls(load_fact(spark, fact_path), load_dims(spark, dims_path))
 
-    def transactions(self, *columns: str) -> DataFrame:
-        """Distinct transactions projected to the fact columns asked for (plus id and date)."""
+    def transactions(self, *columns: str, where: Column | None = None) -> DataFrame:
+        """Distinct transactions projected to the fact columns asked for (plus id and
+        date), optionally filtered on fact columns first."""
         cols = list(dict.fromkeys(["transaction_id", "transaction_date_key", *columns]))
-        return self.fact.select(*cols).dropDuplicates(["transaction_id"])
+        fact = self.fact if where is None else self.fact.where(where)
+        return fact.select(*cols).distinct()
 
-    def view(self, attributes: list[str], columns: tuple[str, ...] = ()) -> DataFrame:
+    def view(self, attributes: list[str], columns: tuple[str, ...] = (), where: Column | None = None) -> DataFrame:
         """Distinct transactions with ``transaction_date``, the fact ``columns`` and the
-        readable ``attributes`` (null when the key is null or unknown)."""
+        readable ``attributes`` (null when the key is null or unknown). ``where`` filters
+        fact columns before deduplication."""
         keys = [ATTRIBUTES[a][0] for a in attributes]
-        tx = self.transactions(*columns, *keys)
+        tx = self.transactions(*columns, *keys, where=where)
         for name in attributes:
             lookup = attribute_lookup(self.dims, name)
             tx = tx.join(lookup, tx[ATTRIBUTES[name][0]] == lookup[f"__key_{name}"], "left").drop(f"__key_{name}")
