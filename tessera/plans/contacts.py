@@ -89,3 +89,38 @@ def contacts_insert_rows(spark: SparkSession, root: str) -> DataFrame:
 def contacts_explode_children(spark: SparkSession, root: str) -> DataFrame:
     master, _ = _inputs(spark, root)
     return nested.explode_children(master)
+
+
+# Reference SQL (DuckDB dialect) for the jobs above that SQL can state exactly.
+
+EXPLODED_CHILDREN_SQL = """
+SELECT id, name, company, CAST(pos - 1 AS INTEGER) AS child_pos, c.type AS type, c.phone AS phone
+FROM (SELECT id, name, company, unnest(contact_details) AS c, unnest(range(1, len(contact_details) + 1)) AS pos
+      FROM contact_master WHERE len(contact_details) > 0)
+"""
+
+INSERTED_ROWS_SQL = """
+SELECT id, name, company, contact_details FROM contact_master
+UNION ALL
+SELECT id, name, company, contact_details FROM contact_updates
+"""
+
+DELETED_MATCHING_SQL = """
+SELECT * FROM contact_master WHERE id NOT IN (SELECT id FROM contact_updates WHERE id IS NOT NULL)
+"""
+
+PATCHED_ROWS_SQL = """
+WITH n AS (
+  SELECT id, arg_max(name, (change_time, name)) AS name FROM contact_updates WHERE name IS NOT NULL GROUP BY id),
+c AS (
+  SELECT id, arg_max(company, (change_time, company)) AS company FROM contact_updates WHERE company IS NOT NULL GROUP BY id)
+SELECT m.id, coalesce(n.name, m.name) AS name, coalesce(c.company, m.company) AS company, m.contact_details
+FROM contact_master m LEFT JOIN n ON m.id = n.id LEFT JOIN c ON m.id = c.id
+"""
+
+CONTACTS_REFERENCE_SQL = {
+    "contacts_explode_children": EXPLODED_CHILDREN_SQL,
+    "contacts_insert_rows": INSERTED_ROWS_SQL,
+    "contacts_delete_where": DELETED_MATCHING_SQL,
+    "contacts_patch_rows": PATCHED_ROWS_SQL,
+}

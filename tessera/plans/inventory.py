@@ -75,3 +75,38 @@ def table_inventory(spark: SparkSession, root: str, dataset: str = "raw") -> Dat
     inv.register_tables(spark, dataset, {n: table_path(root, n) for n in RAW_TABLES}, location)
     return inv.table_inventory(spark, [dataset])
 
+
+
+# Reference SQL (DuckDB dialect) for the jobs above that SQL can state exactly.
+
+PROJECT_DESCENDANTS_SQL = """
+WITH RECURSIVE a AS (SELECT DISTINCT ON (asset_id) * FROM cloud_assets),
+walk(root_id, node, depth) AS (
+  SELECT asset_id, asset_id, 0 FROM a WHERE asset_type = 'Organization'
+  UNION
+  SELECT w.root_id, f.asset_id, w.depth + 1 FROM walk w JOIN a f ON f.parent_id = w.node AND f.asset_type = 'Folder'
+  WHERE w.depth < 10000)
+SELECT w.root_id, p.asset_id AS project_id, CAST(min(w.depth) AS INTEGER) AS depth
+FROM walk w JOIN a p ON p.parent_id = w.node AND p.asset_type = 'Project' AND p.state = 'ACTIVE'
+GROUP BY w.root_id, p.asset_id
+"""
+
+TRANSFER_MANIFEST_SQL = f"""
+SELECT '{inv.DEFAULT_BASE_URL}' || display_name AS url, size_bytes
+FROM (SELECT DISTINCT ON (asset_id) * FROM cloud_assets) WHERE asset_type = 'StorageObject' AND size_bytes > 0
+"""
+
+CERTIFICATE_EXPIRY_REPORT_SQL = f"""
+WITH d AS ({PROJECT_DESCENDANTS_SQL}),
+a AS (SELECT DISTINCT ON (asset_id) * FROM cloud_assets)
+SELECT p.project_id, c.asset_id AS certificate_id, c.display_name AS name, c.create_time AS created,
+  coalesce(c.expire_time, '{inv.NOT_AVAILABLE}') AS expiry
+FROM a c JOIN (SELECT DISTINCT project_id FROM d) p ON c.parent_id = p.project_id
+WHERE c.asset_type = 'SslCertificate'
+"""
+
+INVENTORY_REFERENCE_SQL = {
+    "project_descendants": PROJECT_DESCENDANTS_SQL,
+    "transfer_manifest": TRANSFER_MANIFEST_SQL,
+    "certificate_expiry_report": CERTIFICATE_EXPIRY_REPORT_SQL,
+}

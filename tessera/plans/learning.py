@@ -213,3 +213,47 @@ def train_penguin_classifier(spark: SparkSession, root: str) -> DataFrame:
     predicted = scored.select(models.argmax_class(F.col("__p")).alias("predicted"), F.col("label").cast("int").alias("truth"))
     return models.argmax_accuracy(predicted, "predicted", "truth")
 
+
+
+# Reference SQL (DuckDB dialect) for the jobs above that SQL can state exactly.
+
+CONVERSION_RATE_SQL = """
+SELECT count(DISTINCT fullVisitorId) AS total_visitors,
+  count(DISTINCT fullVisitorId) FILTER (WHERE totals.transactions IS NOT NULL) AS total_purchasers,
+  CAST(count(DISTINCT fullVisitorId) FILTER (WHERE totals.transactions IS NOT NULL) AS DOUBLE)
+    / NULLIF(count(DISTINCT fullVisitorId), 0) AS conversion_rate
+FROM web_sessions
+"""
+
+RETURN_BUYER_LABEL_SQL = """
+SELECT fullVisitorId,
+  CAST(count(*) FILTER (WHERE totals.transactions > 0 AND totals.newVisits IS NULL) > 0 AS INTEGER) AS will_buy_on_return_visit
+FROM web_sessions GROUP BY fullVisitorId
+"""
+
+RETURN_BUYER_LABEL_DISTRIBUTION_SQL = f"""
+SELECT will_buy_on_return_visit, count(DISTINCT fullVisitorId) AS total_visitors
+FROM ({RETURN_BUYER_LABEL_SQL}) GROUP BY will_buy_on_return_visit
+"""
+
+FIRST_VISIT_TRAINING_SET_SQL = f"""
+SELECT CAST(coalesce(s.totals.bounces, 0) AS BIGINT) AS bounces, CAST(coalesce(s.totals.timeOnSite, 0) AS BIGINT) AS time_on_site,
+  l.will_buy_on_return_visit
+FROM web_sessions s JOIN ({RETURN_BUYER_LABEL_SQL}) l ON s.fullVisitorId = l.fullVisitorId
+WHERE s.totals.newVisits = 1 AND s.date BETWEEN '{TRAIN_RANGE[0]}' AND '{TRAIN_RANGE[1]}'
+"""
+
+PENGUIN_DROP_MISSING_SQL = """
+SELECT * FROM penguins
+WHERE species IS NOT NULL AND species NOT IN ('NA', '.') AND island IS NOT NULL AND island NOT IN ('NA', '.')
+  AND sex IS NOT NULL AND sex NOT IN ('NA', '.')
+  AND culmen_length_mm IS NOT NULL AND culmen_depth_mm IS NOT NULL AND flipper_length_mm IS NOT NULL AND body_mass_g IS NOT NULL
+"""
+
+LEARNING_REFERENCE_SQL = {
+    "conversion_rate": CONVERSION_RATE_SQL,
+    "return_buyer_label": RETURN_BUYER_LABEL_SQL,
+    "return_buyer_label_distribution": RETURN_BUYER_LABEL_DISTRIBUTION_SQL,
+    "first_visit_training_set": FIRST_VISIT_TRAINING_SET_SQL,
+    "penguin_drop_missing": PENGUIN_DROP_MISSING_SQL,
+}

@@ -52,3 +52,34 @@ def detect_traffic_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def traffic_history_with_forecast(spark: SparkSession, root: str) -> DataFrame:
     daily, _, models = _models(spark, root)
     return ts.history_with_forecast(daily, ts.forecast(models, horizon=30, confidence=0.9))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above that SQL can state exactly.
+
+DAILY_TRAFFIC_SERIES_SQL = """
+SELECT CAST(dt AS TIMESTAMP) AS dt, cpcode, sum(originhits) AS originhits FROM cdn_traffic GROUP BY ALL
+"""
+
+REGULARIZE_TRAFFIC_SERIES_SQL = f"""
+WITH daily AS ({DAILY_TRAFFIC_SERIES_SQL}),
+known AS (SELECT * FROM daily WHERE originhits IS NOT NULL),
+bounds AS (SELECT cpcode, min(dt) AS lo, max(dt) AS hi FROM known GROUP BY cpcode),
+grid AS (SELECT cpcode, unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS dt FROM bounds),
+j AS (
+  SELECT g.cpcode, g.dt, k.originhits AS v,
+    last_value(k.originhits IGNORE NULLS) OVER w1 AS pv, last_value(CASE WHEN k.originhits IS NOT NULL THEN g.dt END IGNORE NULLS) OVER w1 AS pt,
+    first_value(k.originhits IGNORE NULLS) OVER w2 AS nv, first_value(CASE WHEN k.originhits IS NOT NULL THEN g.dt END IGNORE NULLS) OVER w2 AS nt
+  FROM grid g LEFT JOIN known k ON g.cpcode = k.cpcode AND g.dt = k.dt
+  WINDOW w1 AS (PARTITION BY g.cpcode ORDER BY g.dt ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         w2 AS (PARTITION BY g.cpcode ORDER BY g.dt ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT cpcode, dt,
+  CASE WHEN v IS NOT NULL THEN CAST(v AS DOUBLE)
+       ELSE pv + (nv - pv) * (epoch(dt) - epoch(pt)) / (epoch(nt) - epoch(pt)) END AS originhits,
+  v IS NULL AS filled
+FROM j
+"""
+
+TRAFFIC_REFERENCE_SQL = {
+    "daily_traffic_series": DAILY_TRAFFIC_SERIES_SQL,
+    "regularize_traffic_series": REGULARIZE_TRAFFIC_SERIES_SQL,
+}
