@@ -100,7 +100,7 @@ def attribution(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """
     lr = model.stages[-1]
     weights = lr.coefficients.toArray().tolist()
-    transformed = model.transform(prepare(rows)).persist()
+    transformed = model.transform(prepare(rows))
     mean_vec = transformed.select(Summarizer.mean(F.col("features")).alias("m")).first().m.toArray().tolist()
     sizes = []
     first = transformed.select(*[F.size(vector_to_array(f"{c}__vec")).alias(c) for c in CATEGORICAL]).first() if CATEGORICAL else None
