@@ -51,3 +51,20 @@ def hash_split(df: DataFrame, weights: dict[str, float], seed_text: str = "split
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     expr = F.lit(names[-1]) if expr is None else expr.otherwise(F.lit(names[-1]))
     return df.withColumn(column, expr)
+
+
+def reshuffle(df: DataFrame, buckets: int, seed_text: str = "reshuffle") -> DataFrame:
+    """The same rows spread over ``buckets`` partitions by a value hash and put in hash
+    order inside each: a random-looking order that a retried task reproduces exactly."""
+    h = row_hash(df, seed_text)
+    return df.withColumn("__h", h).repartition(buckets, "__h").sortWithinPartitions("__h").drop("__h")
+
+
+def tagged_union(frames: dict[str, DataFrame], tag: str = "source") -> DataFrame:
+    """Stack frames by column name under a ``tag`` column, so they can be processed
+    together and split again with ``where(tag == name)``; missing columns are null."""
+    out = None
+    for name, df in frames.items():
+        tagged = df.withColumn(tag, F.lit(name))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -160,3 +160,41 @@ class Star:
 def star_join(fact: DataFrame, dims: DataFrame, attributes: list[str], columns: tuple[str, ...] = ()) -> DataFrame:
     """Functional form of :meth:`Star.view`."""
     return Star(fact, dims).view(attributes, columns)
+
+
+def sample_fact(spark: SparkSession, dims: DataFrame, n: int, seed: int = 0, start: str = "2022-01-01", days: int = 365) -> DataFrame:
+    """A synthetic fact of ``n`` transactions whose foreign keys are drawn uniformly
+    from the dimension members, with dates over ``days`` days from ``start`` and
+    amounts in [10, 10000] with two decimals.
+
+    Every draw is a hash of (row id, seed, column), so the table is the same for the
+    same seed however it is partitioned. Keys are looked up by their position in each
+    dimension, numbered once (a dimension-sized window), through an equi-join.
+    """
+    rows = spark.range(n).withColumnRenamed("id", "__i")
+    draws = {
+        key: F.pmod(F.xxhash64(F.col("__i"), F.lit(seed), F.lit(key)), F.lit(2**31 - 1)) for key in DIMENSION_OF_KEY
+    }
+    members = (
+        dims.select("dimension", "dim_key")
+        .distinct()
+        .withColumn("__pos", F.row_number().over(Window.partitionBy("dimension").orderBy("dim_key")) - 1)
+    )
+    # one count per dimension: as many numbers as dimensions, used as literals
+    sizes = {r.dimension: r.n for r in members.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
+    fact = rows.select(
+        "__i",
+        F.format_string("TX%013d", F.col("__i")).alias("transaction_id"),
+        F.date_format(
+            F.date_add(F.lit(start).cast("date"), F.pmod(F.xxhash64("__i", F.lit(seed), F.lit("date")), F.lit(days)).cast("int")),
+            "yyyyMMdd",
+        ).cast("bigint").alias("transaction_date_key"),
+        (F.lit(10.0) + F.pmod(F.xxhash64("__i", F.lit(seed), F.lit("amount")), F.lit(999001)) / 100.0).alias("amount"),
+        *[draws[k].alias(f"__d_{k}") for k in DIMENSION_OF_KEY],
+    )
+    for key, dim in DIMENSION_OF_KEY.items():
+        pos = members.where(F.col("dimension") == dim).select(F.col("__pos").alias(f"__p_{key}"), F.col("dim_key").alias(key))
+        fact = fact.withColumn(f"__p_{key}", F.pmod(F.col(f"__d_{key}"), F.lit(max(sizes.get(dim, 0), 1)))).join(
+            pos, f"__p_{key}", "left"
+        )
+    return fact.select("transaction_id", "transaction_date_key", *DIMENSION_OF_KEY, "amount")
