@@ -9,10 +9,12 @@ short and a lost executor recomputes one level, not the whole walk.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NOT_AVAILABLE = "not Available"
+CHECKPOINT_EVERY = 4
 DEFAULT_BASE_URL = "https://storage.example.com/"
 MANIFEST_HEADER = "TsvHttpData-1.0"
 
@@ -26,7 +28,8 @@ def descendants(assets: DataFrame, root_type: str = "Organization", max_levels:
     """(root_id, project_id, depth) for every ACTIVE project under each root, through
     folders of any depth; depth counts the folders in between. Nodes whose parent is
     missing are unreachable; a cycle is walked once."""
-    nodes = distinct_assets(assets).select("asset_id", "parent_id", "asset_type", "state")
+    # De-duplicated once and kept: every level joins against it.
+    nodes = distinct_assets(assets).select("asset_id", "parent_id", "asset_type", "state").persist(StorageLevel.MEMORY_AND_DISK)
     folders = nodes.where(F.col("asset_type") == "Folder").select(
         F.col("parent_id").alias("node"), F.col("asset_id").alias("child")
     )
@@ -36,26 +39,34 @@ def descendants(assets: DataFrame, root_type: str = "Organization", max_levels:
     frontier = nodes.where(F.col("asset_type") == root_type).select(
         F.col("asset_id").alias("root_id"), F.col("asset_id").alias("node"), F.lit(0).alias("depth")
     )
-    visited = frontier.select("root_id", "node")
+    # After de-duplication every node has one parent, so a cycle can never be entered
+    # from a root (a node on it would need a second parent): the walk ends without a
+    # visited set, and cycles of folders are simply never reached.
     found = []
+    held = [nodes]
     level = 0
     while True:
         found.append(frontier.join(projects, "node").select("root_id", "project_id", F.col("depth").cast("int")))
-        nxt = (
-            frontier.join(folders, "node")
-            .select("root_id", F.col("child").alias("node"), (F.col("depth") + 1).alias("depth"))
-            .join(visited, ["root_id", "node"], "left_anti")
-            .dropDuplicates(["root_id", "node"])
-        ).checkpoint()
+        nxt = frontier.join(folders, "node").select(
+            "root_id", F.col("child").alias("node"), (F.col("depth") + 1).alias("depth")
+        )
         level += 1
+        # Lineage is cut every CHECKPOINT_EVERY levels; in between a level is kept in memory.
+        if level % CHECKPOINT_EVERY == 0:
+            nxt = nxt.checkpoint()
+        else:
+            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(nxt)
         if nxt.isEmpty() or (max_levels is not None and level >= max_levels):
             break
-        visited = visited.unionByName(nxt.select("root_id", "node")).checkpoint()
         frontier = nxt
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)
-    return out.groupBy("root_id", "project_id").agg(F.min("depth").alias("depth"))
+    result = out.groupBy("root_id", "project_id").agg(F.min("depth").alias("depth")).checkpoint()
+    for df in held:
+        df.unpersist()
+    return result
 
 
 def certificate_report(assets: DataFrame, projects: DataFrame, ignore: list[str] | None = None) -> DataFrame:
