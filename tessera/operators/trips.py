@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.barrier import evaluate_once
+from tessera.functions.cleaning import normalize_datetimes, repair_fused_key
 
 HEADER_PREFIX = "Trip Id"
 NULL_TOKEN = "NULL"
@@ -33,21 +34,8 @@ TRIP_SCHEMA = ", ".join(f"{n} {t}" for n, t in TRIP_COLUMNS)
 TIME_FORMATS = ("M/d/yyyy H:mm", "yyyy-MM-dd HH:mm:ss")
 
 
-def repair_fused_key(line: Column) -> Column:
-    """When the first 10 characters hold no comma, put one after character 7 (line
-    starting with '9') or 8 (starting with '1'); other lines pass unchanged."""
-    head_has_comma = F.substring(line, 1, 10).contains(",")
-    return (
-        F.when(head_has_comma, line)
-        .when(line.startswith("9"), F.concat(F.substring(line, 1, 7), F.lit(","), F.expr("substring(__line, 8)")))
-        .when(line.startswith("1"), F.concat(F.substring(line, 1, 8), F.lit(","), F.expr("substring(__line, 9)")))
-        .otherwise(line)
-    )
-
-
 def parse_time(text: Column) -> Column:
-    parsed = F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in TIME_FORMATS])
-    return parsed.cast("timestamp_ntz")
+    return normalize_datetimes(text, TIME_FORMATS)
 
 
 def trip_records(lines: DataFrame, line_col: str = "line") -> DataFrame:

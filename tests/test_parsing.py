@@ -127,3 +127,21 @@ def test_allowlist_is_case_sensitive_and_typed(spark):
     assert rows[0].properties_card_position == 303 and rows[0].properties_timespent == 1738.0
     assert rows[0].properties_location is None and rows[0].failed is False
     assert rows[1].failed is True
+
+
+def test_cleaning_building_blocks(spark):
+    from tessera.functions.cleaning import blank_null_tokens, decode_json, encode_json, split_to_columns
+
+    df = spark.createDataFrame([('a,"b,c",NULL\r',), ("x",)], "line string")
+    split = split_to_columns(df, "line", ["f1", "f2", "f3", "f4"]).collect()
+    assert (split[0].f1, split[0].f2, split[0].f3, split[0].f4, split[0].n_fields) == ("a", "b", "c", "NULL", 4)
+    assert (split[1].f1, split[1].f2, split[1].n_fields) == ("x", None, 1)
+    blanked = blank_null_tokens(spark.createDataFrame([("NULL", "ANNULLED")], "a string, b string"), ["a", "b"]).first()
+    assert blanked.a is None and blanked.b == "ANNULLED"
+    inside = blank_null_tokens(spark.createDataFrame([("ANNULLED",)], "b string"), ["b"], inside_words=True).first()
+    assert inside.b == "ANED"
+    docs = spark.createDataFrame([('{"a": 1, "b": {"c": "x"}}',), ("{broken",)], "t string")
+    decoded = decode_json(docs, "t", "a bigint, b struct<c: string>").collect()
+    assert decoded[0].a == 1 and decoded[0].b.c == "x" and decoded[0].valid_json and not decoded[1].valid_json
+    encoded = encode_json(spark.createDataFrame([(1, None)], "a bigint, b string")).first().value
+    assert encoded == '{"a":1}'
