@@ -76,3 +76,43 @@ def ingest_landing(spark: SparkSession, landing: str, interim: str, archive: str
     write_table(bad, table.rstrip("/") + "_rejects", mode="append")
     _move_all(spark, interim, archive, "*.csv")
     return True
+
+
+# Reference SQL (DuckDB dialect) for the typed trip table. Integers are digits only
+# (an optional sign, surrounding blanks ignored), as in the job's casts.
+
+def _int(x: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({x}), '[+-]?[0-9]+') THEN TRY_CAST(trim({x}) AS BIGINT) END"
+
+
+def _ts(x: str) -> str:
+    return f"coalesce(try_strptime({x}, '%m/%d/%Y %H:%M'), try_strptime({x}, '%Y-%m-%d %H:%M:%S'))"
+
+
+BIKE_TRIPS_SQL = f"""
+WITH l AS (SELECT regexp_replace(line, '\\r$', '') AS s FROM trip_lines WHERE NOT starts_with(line, 'Trip Id')),
+r AS (
+  SELECT CASE WHEN contains(substr(s, 1, 10), ',') THEN s
+              WHEN starts_with(s, '9') THEN substr(s, 1, 7) || ',' || substr(s, 8)
+              WHEN starts_with(s, '1') THEN substr(s, 1, 8) || ',' || substr(s, 9)
+              ELSE s END AS s
+  FROM l),
+p AS (SELECT string_split(replace(s, '"', ''), ',') AS f FROM r),
+g AS (SELECT len(f) AS n, list_transform(f, lambda x: CASE WHEN x = 'NULL' THEN NULL ELSE x END) AS f FROM p),
+t AS (
+  SELECT n, f,
+    {_int("f[1]")} AS Trip_Id, {_int("f[2]")} AS Trip__Duration, {_int("f[3]")} AS Start_Station_Id,
+    {_ts("f[4]")} AS Start_Time, f[5] AS Start_Station_Name, {_int("f[6]")} AS End_Station_Id,
+    {_ts("f[7]")} AS End_Time, f[8] AS End_Station_Name, {_int("f[9]")} AS Bike_Id, f[10] AS User_Type
+  FROM g)
+SELECT Trip_Id, Trip__Duration, Start_Station_Id, Start_Time, Start_Station_Name, End_Station_Id, End_Time,
+  End_Station_Name, Bike_Id, User_Type
+FROM t
+WHERE n >= 10
+  AND (f[1] IS NULL OR Trip_Id IS NOT NULL) AND (f[2] IS NULL OR Trip__Duration IS NOT NULL)
+  AND (f[3] IS NULL OR Start_Station_Id IS NOT NULL) AND (f[4] IS NULL OR Start_Time IS NOT NULL)
+  AND (f[6] IS NULL OR End_Station_Id IS NOT NULL) AND (f[7] IS NULL OR End_Time IS NOT NULL)
+  AND (f[9] IS NULL OR Bike_Id IS NOT NULL)
+"""
+
+TRIPS_REFERENCE_SQL = {"bike_trips_to_table": BIKE_TRIPS_SQL}
