@@ -105,7 +105,22 @@ FROM a c JOIN (SELECT DISTINCT project_id FROM d) p ON c.parent_id = p.project_i
 WHERE c.asset_type = 'SslCertificate'
 """
 
+ENRICHED_ALERTS_SQL = """
+WITH a AS (SELECT DISTINCT ON (asset_id) * FROM cloud_assets),
+al AS (SELECT TRY(decode(value)) AS s FROM bus_records WHERE topic = 'preemption-alerts'),
+p AS (
+  SELECT json_extract_string(s, '$.incident.incident_id') AS incident_id,
+    json_extract_string(s, '$.incident.resource.labels.project_id') AS project_id,
+    json_extract_string(s, '$.incident.resource.labels.zone') AS zone,
+    json_extract_string(s, '$.incident.resource.labels.instance_id') AS instance_id
+  FROM al WHERE s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT')
+SELECT p.incident_id, p.project_id, p.zone, p.instance_id, i.display_name AS instance_name, i.machine_type
+FROM p LEFT JOIN (SELECT * FROM a WHERE asset_type = 'Instance') i
+  ON i.asset_id = p.instance_id AND i.parent_id = p.project_id AND i.zone = p.zone
+"""
+
 INVENTORY_REFERENCE_SQL = {
+    "enrich_preemption_alerts": ENRICHED_ALERTS_SQL,
     "project_descendants": PROJECT_DESCENDANTS_SQL,
     "transfer_manifest": TRANSFER_MANIFEST_SQL,
     "certificate_expiry_report": CERTIFICATE_EXPIRY_REPORT_SQL,
