@@ -118,7 +118,21 @@ SELECT m.id, coalesce(n.name, m.name) AS name, coalesce(c.company, m.company) AS
 FROM contact_master m LEFT JOIN n ON m.id = n.id LEFT JOIN c ON m.id = c.id
 """
 
+PATCHED_ROWS_DYNAMIC_SQL = """
+WITH n AS (
+  SELECT id, arg_max(name, (change_time, name)) AS name FROM contact_updates WHERE name IS NOT NULL GROUP BY id),
+c AS (
+  SELECT id, arg_max(company, (change_time, company)) AS company FROM contact_updates WHERE company IS NOT NULL GROUP BY id),
+d AS (
+  SELECT id, arg_max(contact_details, (change_time, to_json(contact_details)::VARCHAR)) AS contact_details
+  FROM contact_updates WHERE contact_details IS NOT NULL GROUP BY id)
+SELECT m.id, coalesce(n.name, m.name) AS name, coalesce(c.company, m.company) AS company,
+  CASE WHEN d.id IS NOT NULL THEN d.contact_details ELSE m.contact_details END AS contact_details
+FROM contact_master m LEFT JOIN n ON m.id = n.id LEFT JOIN c ON m.id = c.id LEFT JOIN d ON m.id = d.id
+"""
+
 CONTACTS_REFERENCE_SQL = {
+    "contacts_patch_rows_dynamic": PATCHED_ROWS_DYNAMIC_SQL,
     "contacts_explode_children": EXPLODED_CHILDREN_SQL,
     "contacts_insert_rows": INSERTED_ROWS_SQL,
     "contacts_delete_where": DELETED_MATCHING_SQL,
