@@ -2,19 +2,20 @@
 alert enrichment and a table inventory of the catalog.
 
 The asset listing is an edge table (asset_id, parent_id, asset_type, state, ...).
-Traversal is a frontier loop of equi-joins: one join per level of folder depth, each
-level's frontier checkpointed (to the shared checkpoint folder) so lineage stays
-short and a lost executor recomputes one level, not the whole walk.
+Traversal is pointer jumping over the folder table: a logarithmic number of
+self-joins, each checkpointed (to the shared checkpoint folder) so lineage stays short
+and a lost executor recomputes one round, not the whole walk.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NOT_AVAILABLE = "not Available"
-CHECKPOINT_EVERY = 4
 DEFAULT_BASE_URL = "https://storage.example.com/"
 MANIFEST_HEADER = "TsvHttpData-1.0"
 
@@ -24,48 +25,52 @@ def distinct_assets(assets: DataFrame) -> DataFrame:
     return assets.dropDuplicates(["asset_id"])
 
 
-def descendants(assets: DataFrame, root_type: str = "Organization", max_levels: int | None = None) -> DataFrame:
+def descendants(assets: DataFrame, root_type: str = "Organization") -> DataFrame:
     """(root_id, project_id, depth) for every ACTIVE project under each root, through
     folders of any depth; depth counts the folders in between. Nodes whose parent is
-    missing are unreachable; a cycle is walked once."""
-    # De-duplicated once and kept: every level joins against it.
-    nodes = distinct_assets(assets).select("asset_id", "parent_id", "asset_type", "state").persist(StorageLevel.MEMORY_AND_DISK)
+    missing are unreachable, and so are folders on a cycle.
+
+    Pointer jumping: every folder keeps (folder, ancestor, hops); each round replaces
+    the ancestor by the ancestor's ancestor and adds its hops, so after r rounds every
+    folder points 2^r levels up. Rounds grow with log2(depth), each one equi-join of the
+    folder table with itself, checkpointed to cut lineage. Folders on a cycle keep
+    pointing at folders; the round cap (log2 of the folder count, plus one) stops them.
+    """
+    nodes = distinct_assets(assets).select("asset_id", "parent_id", "asset_type", "state").persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     folders = nodes.where(F.col("asset_type") == "Folder").select(
-        F.col("parent_id").alias("node"), F.col("asset_id").alias("child")
+        F.col("asset_id").alias("node"), F.col("parent_id").alias("up"), F.lit(1).alias("hops")
     )
+    n_folders = folders.count()
+    max_rounds = max(1, math.ceil(math.log2(max(n_folders, 1))) + 1)
+    current = folders.checkpoint()
+    for _ in range(max_rounds):
+        ahead = current.select(F.col("node").alias("up"), F.col("up").alias("up2"), F.col("hops").alias("hops2"))
+        pending = current.join(current.select(F.col("node").alias("up")), "up", "left_semi")
+        if pending.isEmpty():
+            break
+        current = (
+            current.join(ahead, "up", "left")
+            .select(
+                "node",
+                F.coalesce(F.col("up2"), F.col("up")).alias("up"),
+                (F.col("hops") + F.coalesce(F.col("hops2"), F.lit(0))).alias("hops"),
+            )
+            .checkpoint()
+        )
+    roots = nodes.where(F.col("asset_type") == root_type).select(F.col("asset_id").alias("root_id"))
+    # folder -> (root, folders from the root down to and including this folder)
+    placed = current.join(roots, current["up"] == roots["root_id"]).select("node", "root_id", "hops")
     projects = nodes.where((F.col("asset_type") == "Project") & (F.col("state") == "ACTIVE")).select(
-        F.col("parent_id").alias("node"), F.col("asset_id").alias("project_id")
+        F.col("asset_id").alias("project_id"), F.col("parent_id").alias("node")
     )
-    frontier = nodes.where(F.col("asset_type") == root_type).select(
-        F.col("asset_id").alias("root_id"), F.col("asset_id").alias("node"), F.lit(0).alias("depth")
+    under_root = projects.join(roots, projects["node"] == roots["root_id"]).select(
+        "root_id", "project_id", F.lit(0).alias("depth")
     )
-    # After de-duplication every node has one parent, so a cycle can never be entered
-    # from a root (a node on it would need a second parent): the walk ends without a
-    # visited set, and cycles of folders are simply never reached.
-    found = []
-    held = [nodes]
-    level = 0
-    while True:
-        found.append(frontier.join(projects, "node").select("root_id", "project_id", F.col("depth").cast("int")))
-        nxt = frontier.join(folders, "node").select(
-            "root_id", F.col("child").alias("node"), (F.col("depth") + 1).alias("depth")
-        )
-        level += 1
-        # Lineage is cut every CHECKPOINT_EVERY levels; in between a level is kept in memory.
-        if level % CHECKPOINT_EVERY == 0:
-            nxt = nxt.checkpoint()
-        else:
-            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(nxt)
-        if nxt.isEmpty() or (max_levels is not None and level >= max_levels):
-            break
-        frontier = nxt
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    result = out.groupBy("root_id", "project_id").agg(F.min("depth").alias("depth")).checkpoint()
-    for df in held:
-        df.unpersist()
+    under_folder = projects.join(placed, "node").select("root_id", "project_id", F.col("hops").alias("depth"))
+    result = under_root.unionByName(under_folder).select("root_id", "project_id", F.col("depth").cast("int")).checkpoint()
+    nodes.unpersist()
     return result
 
 
