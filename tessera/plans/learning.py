@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tessera.operators import features as feat
 from tessera.operators import models, taxi, visits
 from tessera.operators.sampling import hash_split, repeatable_sample
-from tessera.session import run_folder, use_utc, work_root
+from tessera.session import path_exists, run_folder, use_utc, work_root
 from tessera.sources.tables import read_table, table_path
 
 TRAIN_RANGE = ("20160801", "20170430")
@@ -57,7 +57,7 @@ def first_visit_training_set(spark: SparkSession, root: str) -> DataFrame:
 
 def _return_buyer_model(spark: SparkSession, root: str, retrain: bool = False) -> PipelineModel:
     home = os.path.join(_model_home(spark, "return_buyer", root), "model")
-    if not retrain and os.path.isdir(home):
+    if not retrain and path_exists(spark, home):
         return PipelineModel.load(home)
     train = visits.first_visits(_sessions(spark, root), *TRAIN_RANGE)
     model = models.train_logistic(train, ["bounces", "time_on_site"], visits.LABEL)
@@ -118,7 +118,7 @@ def tune_tip_regression(spark: SparkSession, root: str) -> DataFrame:
 
 def _promoted_tip_model(spark: SparkSession, root: str) -> PipelineModel:
     path = os.path.join(_model_home(spark, "tip", root), "promoted")
-    if not os.path.isdir(path):
+    if not path_exists(spark, path):
         _, path = _tune(spark, root)
         if path is None:
             raise RuntimeError("no tip model passed the promotion threshold")

@@ -7,12 +7,13 @@ they did not create.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.session import path_exists
+
 
 def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
     """Attach column descriptions (stored in the Parquet schema metadata)."""
@@ -37,13 +38,7 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """A folder table exists when its Parquet files were committed."""
-    if "://" in path:
-        try:
-            spark.read.parquet(path).schema
-            return True
-        except Exception:
-            return False
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
+    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
 def write_table(
