@@ -131,7 +131,40 @@ SELECT m.id, coalesce(n.name, m.name) AS name, coalesce(c.company, m.company) AS
 FROM contact_master m LEFT JOIN n ON m.id = n.id LEFT JOIN c ON m.id = c.id LEFT JOIN d ON m.id = d.id
 """
 
+# Child arrays below compare as multisets: the jobs promise the children, not their order.
+
+CHANGE_CLASSIFICATION_SQL = """
+WITH mp AS (
+  SELECT DISTINCT m.id, c.phone FROM contact_master m, unnest(m.contact_details) AS t(c)
+  WHERE c.phone IS NOT NULL),
+uc AS (SELECT u.id, u.name, u.company, c.type AS type, c.phone AS phone FROM contact_updates u, unnest(u.contact_details) AS t(c)),
+k AS (
+  SELECT uc.*, CASE WHEN mp.id IS NOT NULL THEN 'U' ELSE 'I' END AS status
+  FROM uc LEFT JOIN mp ON uc.id = mp.id AND uc.phone = mp.phone)
+SELECT id, name, company, list(struct_pack(type := type, phone := phone)) AS contact_details, status
+FROM k GROUP BY id, name, company, status
+"""
+
+INSERTED_PARENTS_SQL = """
+WITH nu AS (SELECT * FROM contact_updates WHERE id NOT IN (SELECT id FROM contact_master)),
+ch AS (SELECT nu.id, nu.name, nu.company, c FROM nu, unnest(nu.contact_details) AS t(c))
+SELECT id, name, company, contact_details FROM contact_master
+UNION ALL
+SELECT id, name, company, list(c) FROM ch GROUP BY id, name, company
+"""
+
+APPENDED_CHILDREN_SQL = """
+WITH ch AS (SELECT u.id, list(c) AS added FROM contact_updates u, unnest(u.contact_details) AS t(c) GROUP BY u.id)
+SELECT m.id, m.name, m.company,
+  CASE WHEN ch.added IS NULL THEN m.contact_details
+       ELSE list_concat(coalesce(m.contact_details, []::STRUCT(type VARCHAR, phone BIGINT)[]), ch.added) END AS contact_details
+FROM contact_master m LEFT JOIN ch ON m.id = ch.id
+"""
+
 CONTACTS_REFERENCE_SQL = {
+    "contact_change_classification": CHANGE_CLASSIFICATION_SQL,
+    "contacts_insert_new_parents": INSERTED_PARENTS_SQL,
+    "contacts_append_children": APPENDED_CHILDREN_SQL,
     "contacts_patch_rows_dynamic": PATCHED_ROWS_DYNAMIC_SQL,
     "contacts_explode_children": EXPLODED_CHILDREN_SQL,
     "contacts_insert_rows": INSERTED_ROWS_SQL,

@@ -31,7 +31,7 @@ def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v):
+def _norm(v, unordered: bool = False):
     if v is None:
         return None
     if isinstance(v, float):
@@ -44,10 +44,13 @@ def _norm(v):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+    if isinstance(v, list):
+        items = [_norm(x, unordered) for x in v]
+        return tuple(sorted(items, key=_key)) if unordered else tuple(items)
+    if isinstance(v, tuple):
+        return tuple(_norm(x, unordered) for x in v)
     if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
+        return tuple(_norm(x, unordered) for x in v.values())
     return v
 
 
@@ -55,10 +58,11 @@ def _key(row):
     return tuple((x is None, str(type(x)), str(x)) for x in row)
 
 
-def same_rows(left: list[tuple], right: list[tuple], rel: float = 1e-6) -> tuple[bool, str]:
-    """Multiset equality with tolerance for floats."""
-    a = sorted((tuple(_norm(x) for x in r) for r in left), key=_key)
-    b = sorted((tuple(_norm(x) for x in r) for r in right), key=_key)
+def same_rows(left: list[tuple], right: list[tuple], rel: float = 1e-6, unordered_lists: bool = False) -> tuple[bool, str]:
+    """Multiset equality with tolerance for floats; ``unordered_lists`` compares array
+    values as multisets too."""
+    a = sorted((tuple(_norm(x, unordered_lists) for x in r) for r in left), key=_key)
+    b = sorted((tuple(_norm(x, unordered_lists) for x in r) for r in right), key=_key)
     if len(a) != len(b):
         return False, f"row counts differ: {len(a)} vs {len(b)}"
     for ra, rb in zip(a, b):
