@@ -161,7 +161,60 @@ SELECT m.id, m.name, m.company,
 FROM contact_master m LEFT JOIN ch ON m.id = ch.id
 """
 
+_CLASSIFIED_CHILDREN = """
+mp AS (
+  SELECT DISTINCT m.id, c.phone FROM contact_master m, unnest(m.contact_details) AS t(c) WHERE c.phone IS NOT NULL),
+uc AS (
+  SELECT u.id, u.name, u.company, u.change_time, c.type AS type, c.phone AS phone
+  FROM contact_updates u, unnest(u.contact_details) AS t(c)),
+k AS (
+  SELECT uc.*, CASE WHEN mp.id IS NOT NULL THEN 'U' ELSE 'I' END AS status
+  FROM uc LEFT JOIN mp ON uc.id = mp.id AND uc.phone = mp.phone),
+ins AS (
+  SELECT id, name, company, list(struct_pack(type := type, phone := phone)) AS contact_details
+  FROM k WHERE status = 'I' GROUP BY id, name, company),
+added AS (SELECT id, flatten(list(contact_details)) AS added FROM ins GROUP BY id),
+winners AS (SELECT id, phone, arg_max(type, (change_time, type)) AS type FROM k WHERE status = 'U' GROUP BY id, phone),
+pairs AS (SELECT id, list(struct_pack(phone := phone, type := type)) AS pairs FROM winners GROUP BY id)"""
+
+_RETYPED = """CASE WHEN p.id IS NULL THEN m.contact_details ELSE list_transform(m.contact_details, lambda c: struct_pack(
+    type := CASE WHEN len(list_filter(p.pairs, lambda x: x.phone = c.phone)) > 0
+                 THEN list_filter(p.pairs, lambda x: x.phone = c.phone)[1].type ELSE c.type END,
+    phone := c.phone)) END"""
+
+_EMPTY_CHILDREN = "[]::STRUCT(type VARCHAR, phone BIGINT)[]"
+
+UPSERTED_SQL = f"""
+WITH {_CLASSIFIED_CHILDREN}
+SELECT m.id, m.name, m.company,
+  CASE WHEN a.added IS NULL THEN m.contact_details
+       ELSE list_concat(coalesce(m.contact_details, {_EMPTY_CHILDREN}), a.added) END AS contact_details
+FROM contact_master m LEFT JOIN added a ON m.id = a.id
+UNION ALL
+SELECT id, name, company, contact_details FROM ins WHERE id NOT IN (SELECT id FROM contact_master)
+"""
+
+UPDATED_CHILDREN_SQL = f"""
+WITH {_CLASSIFIED_CHILDREN}
+SELECT m.id, m.name, m.company, {_RETYPED} AS contact_details
+FROM contact_master m LEFT JOIN pairs p ON m.id = p.id
+"""
+
+APPLIED_CHANGES_SQL = f"""
+WITH {_CLASSIFIED_CHILDREN},
+retyped AS (SELECT m.id, m.name, m.company, {_RETYPED} AS contact_details FROM contact_master m LEFT JOIN pairs p ON m.id = p.id)
+SELECT r.id, r.name, r.company,
+  CASE WHEN a.added IS NULL THEN r.contact_details
+       ELSE list_concat(coalesce(r.contact_details, {_EMPTY_CHILDREN}), a.added) END AS contact_details
+FROM retyped r LEFT JOIN added a ON r.id = a.id
+UNION ALL
+SELECT id, name, company, contact_details FROM ins WHERE id NOT IN (SELECT id FROM contact_master)
+"""
+
 CONTACTS_REFERENCE_SQL = {
+    "contacts_upsert_classified": UPSERTED_SQL,
+    "contacts_update_children": UPDATED_CHILDREN_SQL,
+    "contacts_apply_changes": APPLIED_CHANGES_SQL,
     "contact_change_classification": CHANGE_CLASSIFICATION_SQL,
     "contacts_insert_new_parents": INSERTED_PARENTS_SQL,
     "contacts_append_children": APPENDED_CHILDREN_SQL,
