@@ -2,8 +2,7 @@
 
 Every job in this package runs in UTC and keeps intermediate tables (checkpoints,
 streaming state, written outputs) under the folder that the cluster names in
-``spark.checkpoint.dir``. Only when that setting is absent (a laptop or a test) do we
-create a private folder and set it.
+``spark.checkpoint.dir``. Only a local session without that setting gets a private folder.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tessera") -> SparkSession:
@@ -42,15 +42,20 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job outputs.
+    """The shared folder for checkpoints and job outputs, from ``spark.checkpoint.dir``.
 
-    Read from ``spark.checkpoint.dir``; set to a fresh private folder only when unset.
+    Without that setting, a local session gets one private folder; a cluster session
+    fails, because executors could not see a folder of this machine.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
+    context = spark.sparkContext
     if not root:
-        root = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError(f"{CHECKPOINT_KEY} must name a folder that all executors share")
+        if context.applicationId not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[context.applicationId] = tempfile.mkdtemp(prefix="tessera-")
+        root = _LOCAL_ROOTS[context.applicationId]
+    context.setCheckpointDir(root)
     return root
 
 
