@@ -221,16 +221,20 @@ def employee_high_value(star: Star, as_of: int | None = None, percentile: float
 
 
 def employee_fraud_correlation(star: Star) -> DataFrame:
-    """Pearson correlation across known employees of revenue handled and fraud count."""
+    """Pearson correlation across known employees of revenue handled and fraud count; null
+    when either is the same for all."""
     tx = star.view(["employee_name", "fraud_status"], ("employee_id", "amount")).where(
         F.col("employee_name").isNotNull()
     )
     per_employee = tx.groupBy("employee_id").agg(
         F.sum(cents("amount")).alias("c"), F.count_if(_is_fraud()).alias("fraud_count")
     )
+    varies = (F.min("c") < F.max("c")) & (F.min("fraud_count") < F.max("fraud_count"))
+    revenue, frauds = (F.col("c") / 100).cast("double"), F.col("fraud_count").cast("double")
+    spread = F.stddev_pop(revenue) * F.stddev_pop(frauds)
     return per_employee.agg(
         F.count(F.lit(1)).alias("employees"),
-        F.corr((F.col("c") / 100).cast("double"), F.col("fraud_count").cast("double")).alias("correlation"),
+        F.when(varies, F.try_divide(F.covar_pop(revenue, frauds), spread)).alias("correlation"),
     )
 
 

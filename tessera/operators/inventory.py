@@ -15,6 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.cleaning import is_json_object
+
 NOT_AVAILABLE = "not Available"
 DEFAULT_BASE_URL = "https://storage.example.com/"
 MANIFEST_HEADER = "TsvHttpData-1.0"
@@ -79,7 +81,7 @@ def certificate_report(assets: DataFrame, projects: DataFrame, ignore: list[str]
     kept = projects.select("project_id").distinct()
     if ignore:
         kept = kept.where(~F.col("project_id").isin(*ignore))
-    certs = distinct_assets(assets).where(F.col("asset_type") == "SslCertificate")
+    certs = distinct_assets(assets.where(F.col("asset_type") == "SslCertificate"))
     return certs.join(kept, certs["parent_id"] == kept["project_id"]).select(
         "project_id",
         F.col("asset_id").alias("certificate_id"),
@@ -116,7 +118,7 @@ ALERT_SCHEMA = (
 
 def parse_alerts(alert_text: DataFrame, text_col: str = "text") -> DataFrame:
     doc = F.from_json(F.col(text_col), ALERT_SCHEMA)
-    return alert_text.where(F.json_object_keys(F.col(text_col)).isNotNull()).select(
+    return alert_text.where(is_json_object(F.col(text_col))).select(
         doc["incident"]["incident_id"].alias("incident_id"),
         doc["incident"]["resource"]["labels"]["project_id"].alias("project_id"),
         doc["incident"]["resource"]["labels"]["zone"].alias("zone"),
@@ -127,7 +129,7 @@ def parse_alerts(alert_text: DataFrame, text_col: str = "text") -> DataFrame:
 def enrich_alerts(alerts: DataFrame, assets: DataFrame) -> DataFrame:
     """Alerts left-joined to the instance with the same id, project and zone. Works
     on a stream of alerts (a stream-static join) as well as on a batch."""
-    instances = distinct_assets(assets).where(F.col("asset_type") == "Instance").select(
+    instances = distinct_assets(assets.where(F.col("asset_type") == "Instance")).select(
         F.col("asset_id").alias("instance_id"),
         F.col("parent_id").alias("project_id"),
         "zone",

@@ -93,7 +93,7 @@ def score(model: PipelineModel, trips: DataFrame) -> DataFrame:
 
 
 def attribution(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Mean over rows of |sum over a column's encoded terms of w * (x - mean x)|.
+    """Mean over rows of |w * (x - mean x)|, summed over a column's encoded terms.
 
     The mean feature vector is one ``Summarizer`` aggregation; each row's contribution
     per input column is then an array expression over its slice of the feature vector.
@@ -120,13 +120,12 @@ def attribution(model: PipelineModel, rows: DataFrame) -> DataFrame:
     for name, size in sizes:
         w = weights[start : start + size]
         m = mean_vec[start : start + size]
-        offset = sum(wi * mi for wi, mi in zip(w, m))
-        dot = F.aggregate(
-            F.zip_with(F.slice(arr, start + 1, size), F.array(*[F.lit(float(x)) for x in w]), lambda x, y: x * y),
-            F.lit(0.0),
-            lambda acc, x: acc + x,
+        terms = F.zip_with(
+            F.slice(arr, start + 1, size),
+            F.array(*[F.struct(F.lit(float(wi)).alias("w"), F.lit(float(mi)).alias("m")) for wi, mi in zip(w, m)]),
+            lambda x, term: F.abs(term["w"] * (x - term["m"])),
         )
-        contribs.append(F.avg(F.abs(dot - F.lit(offset))).alias(name))
+        contribs.append(F.avg(F.aggregate(terms, F.lit(0.0), lambda acc, x: acc + x)).alias(name))
         start += size
     wide = transformed.agg(*contribs)
     names = [n for n, _ in sizes]

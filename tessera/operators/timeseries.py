@@ -294,57 +294,49 @@ def _normal_quantile(p: float) -> float:
     return (lo + hi) / 2
 
 
+def _robust_scores(values: np.ndarray, trusted: np.ndarray) -> np.ndarray:
+    """|z| of each value under the median and median absolute deviation of the trusted ones."""
+    center = np.median(values[trusted])
+    scale = 1.4826 * np.median(np.abs(values[trusted] - center))
+    off = np.abs(values - center)
+    return off / scale if scale > 0 else np.where(off > 0, np.inf, 0.0)
+
+
 def detect_anomalies(
     series: DataFrame, daily: DataFrame, models: DataFrame, threshold: float = 0.95, value: str = "originhits"
 ) -> DataFrame:
-    """Anomaly probability ``2 * Phi(|z|) - 1`` of each history day's one-step-ahead
-    residual under its key's model; the residual scale is robust (median absolute
-    deviation), so the spikes being looked for do not hide themselves."""
-    history = series.join(daily.select("cpcode", "dt", F.col(value).alias("__raw")), ["cpcode", "dt"], "left")
+    """One row per day of ``daily``: the anomaly probability ``2 * Phi(|z|) - 1`` of its
+    one-step-ahead residual under its key's model.
+
+    Location and scale of the residuals are robust, so spikes do not hide themselves, and
+    come from measured days only, not from filled ones. The first days, which the model
+    can't predict, are held against the series' own median; days without a value have
+    probability 0.
+    """
 
     def score(pdf: pd.DataFrame, mdf: pd.DataFrame) -> pd.DataFrame:
-        cols = [c.split(" ")[0] for c in ANOMALY_SCHEMA.split(", ")]
-        if pdf.empty:
-            return pd.DataFrame(columns=cols)
-        pdf = pdf.sort_values("dt")
-        y = pdf[value].to_numpy(dtype=float)
-        if mdf.empty:
-            prob = np.full(len(y), np.nan)
-        else:
-            m = mdf.iloc[0]
-            d, mu = int(m["d"]), float(m["drift"])
-            ar = np.asarray(m["ar"], dtype=float)
-            ma = np.asarray(m["ma"], dtype=float)
-            w = np.diff(y, n=d) if d else y
-            _, err = _recursion(w - mu, ar, ma)
-            resid = np.r_[np.full(d, np.nan), err]
-            burn = d + max(len(ar), len(ma))
-            usable = resid[burn:]
-            usable = usable[np.isfinite(usable)]
-            if len(usable):
-                center = np.median(usable)
-                scale = 1.4826 * np.median(np.abs(usable - center))
-            else:
-                center, scale = 0.0, 0.0
-            prob = np.full(len(y), np.nan)
-            for t in range(len(y)):
-                r = resid[t]
-                if t < burn or not np.isfinite(r):
-                    continue
-                if scale > 0:
-                    zt = abs(r - center) / scale
-                    prob[t] = 2.0 * _normal_cdf(zt) - 1.0
-                else:
-                    prob[t] = 0.0 if abs(r - center) == 0 else 1.0
-        out = pd.DataFrame({"cpcode": pdf["cpcode"].astype("int64"), "dt": pdf["dt"], "originhits": pdf["__raw"], "anomaly_probability": prob})
-        out = out[pdf["__in_daily"].to_numpy()]
-        out["is_anomaly"] = out["anomaly_probability"].fillna(0.0) > threshold
-        out["anomaly_probability"] = out["anomaly_probability"].astype(float)
-        out["originhits"] = out["originhits"].astype("Int64")
-        return out[cols]
-
-    keys = daily.select("cpcode", "dt").withColumn("__in_daily", F.lit(True))
-    hist = history.join(keys, ["cpcode", "dt"], "left").withColumn("__in_daily", F.coalesce("__in_daily", F.lit(False)))
+        pdf = pdf.sort_values("dt").reset_index(drop=True)
+        known = pdf.index[pdf[value].notna()].to_numpy()
+        prob = np.zeros(len(pdf))
+        if len(known):
+            y = pdf[value].to_numpy(dtype=float)[known]
+            measured = pdf["__raw"].notna().to_numpy()[known]
+            measured = measured if measured.any() else np.ones(len(y), bool)
+            z = _robust_scores(y, measured)
+            if not mdf.empty:
+                m = mdf.iloc[0]
+                d, ar, ma = int(m["d"]), np.asarray(m["ar"], dtype=float), np.asarray(m["ma"], dtype=float)
+                burn = d + max(len(ar), len(ma))
+                if len(y) > burn and measured[burn:].any():
+                    _, err = _recursion((np.diff(y, n=d) if d else y) - float(m["drift"]), ar, ma)
+                    z[burn:] = _robust_scores(np.nan_to_num(err[burn - d :]), measured[burn:])
+            prob[known] = [2.0 * _normal_cdf(min(x, 40.0)) - 1.0 for x in z]
+        out = pdf[["cpcode", "dt"]].assign(originhits=pdf["__raw"].astype("Int64"), anomaly_probability=np.clip(prob, 0.0, 1.0))
+        out["is_anomaly"] = out["anomaly_probability"] > threshold
+        return out.loc[pdf["__in_daily"].fillna(False).astype(bool), [c.split(" ")[0] for c in ANOMALY_SCHEMA.split(", ")]]
+
+    keys = daily.select("cpcode", "dt", F.col(value).alias("__raw"), F.lit(True).alias("__in_daily"))
+    hist = series.select("cpcode", "dt", F.col(value).cast("double").alias(value)).join(keys, ["cpcode", "dt"], "full")
     return hist.groupBy("cpcode").cogroup(models.groupBy("cpcode")).applyInPandas(score, ANOMALY_SCHEMA)
 
 

@@ -44,7 +44,7 @@ def certificate_expiry_report(spark: SparkSession, root: str, ignore: list[str]
     report = inv.certificate_report(assets, inv.descendants(assets), ignore)
     out = os.path.join(run_folder(spark, "certificate_expiry_report"), "report_csv")
     report.write.mode("overwrite").option("header", True).csv(out)
-    return spark.read.schema("project_id string, certificate_id string, name string, created string, expiry string").option("header", True).csv(out)
+    return report
 
 
 def transfer_manifest(spark: SparkSession, root: str, base_url: str = inv.DEFAULT_BASE_URL) -> DataFrame:
@@ -71,6 +71,9 @@ def table_inventory(spark: SparkSession, root: str, dataset: str = "raw") -> Dat
     location = os.path.join(work_root(spark), "catalog", f"{dataset}.db")
     for name in RAW_TABLES:
         if spark.catalog.tableExists(f"{dataset}.{name}"):
+            # Only a pointer to files may be replaced; dropping any other table deletes its rows.
+            if spark.catalog.getTable(f"{dataset}.{name}").tableType != "EXTERNAL":
+                raise ValueError(f"{dataset}.{name} exists and holds its own rows")
             spark.sql(f"DROP TABLE `{dataset}`.`{name}`")
     inv.register_tables(spark, dataset, {n: table_path(root, n) for n in RAW_TABLES}, location)
     return inv.table_inventory(spark, [dataset])

@@ -196,8 +196,8 @@ def train_penguin_classifier(spark: SparkSession, root: str) -> DataFrame:
         ).alias("features"),
         feat.category_code("species", feat.SPECIES).cast("double").alias("label"),
         "split",
-    ).where(F.col("label") >= 0)
-    train = rows.where(F.col("split") == "train")
+    )
+    train = rows.where((F.col("split") == "train") & (F.col("label") >= 0))
     test = rows.where(F.col("split") == "test")
     layers = [len(feat.PENGUIN_NUMERIC) + 2, 100, 75, 50, 25, len(feat.SPECIES)]
     model = models.train_mlp(train, "features", "label", layers)

@@ -21,9 +21,9 @@ def _changes(spark):
     t = dt.datetime(2024, 6, 1)
     return spark.createDataFrame(
         [
-            (7, "n7", "c7", [("mobile2", 1818181818), ("mobile3", 2020202020)], t),
-            (7, "n7", "c7", [("home", 1717171717)], t),
-            (8, "n8", "c8", [("mobile", 1919191919)], t),
+            (7, "Ines", "Quarry Ltd", [("desk", 3055512340), ("pager", 3055512341)], t),
+            (7, "Ines", "Quarry Ltd", [("lab", 3055512342)], t),
+            (8, "Tor", "Weaver & Co", [("reception", 4420794600)], t),
             (1, None, "c1b", [("work", 1000000010)], t),
             (1, "n1b", None, [("fax", 1000000010)], t + dt.timedelta(hours=1)),
             (2, None, None, [], t),

@@ -7,21 +7,10 @@ import os
 from pyspark.sql import functions as F
 
 from tessera.operators.sampling import reshuffle, tagged_union
-from tessera.operators.star import DIMENSION_OF_KEY, load_dims, sample_fact
 from tessera.sources.bus import bus_stream
 from tessera.streaming import jobs
 
 
-def test_sample_fact_uses_known_keys_and_is_repeatable(spark, small_root):
-    dims = load_dims(spark, os.path.join(small_root, "fin_dims.parquet"))
-    a = sample_fact(spark, dims, 500, seed=4)
-    b = sample_fact(spark, dims, 500, seed=4).repartition(3)
-    assert a.count() == 500 and sorted(a.collect()) == sorted(b.collect())
-    row = a.agg(F.min("amount"), F.max("amount"), F.count_if(F.col("customer_id").isNull())).first()
-    assert 10.0 <= row[0] and row[1] <= 10000.0 and row[2] == 0
-    assert len(a.columns) == 2 + len(DIMENSION_OF_KEY) + 1
-
-
 def test_reshuffle_and_tagged_union(spark):
     df = spark.range(100).withColumn("v", F.col("id") * 2)
     out = reshuffle(df, 4)

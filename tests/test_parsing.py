@@ -24,8 +24,8 @@ def test_trip_repairs_and_types(spark):
     # Made-up trip lines covering the repair rules.
     lines = [
         HEADER,
-        "10000083720,NULL,10/03/2020 13:28,ANNULLED St,7001,10/03/2020 15:29,\"Quoted Name\",NULL,Member\r",
-        "9000001720,7000,1/2/2020 7:03,A,7001,2020-01-02 09:00:00,B,5,Casual",
+        "17204456415,NULL,07/19/2021 06:05,NULLARBOR Rd,88,07/19/2021 06:12,\"Old Mill\",NULL,Member\r",
+        "9318804338,41,5/6/2021 8:15,Pier,88,2021-05-06 08:21:00,Dock,12,Casual",
         "10000085,1526,7000,1/2/2020 7:03,A,7001,1/2/2020 7:30,B,5,Casual",
         "900000160,7239,7000,1/2/2020 7:03,A,7001,1/2/2020 7:30,B,5,Casual",
         "10000086,100,7000,03.01.2020 10:00,A,7001,1/2/2020 7:30,B,5,Casual",
@@ -34,14 +34,14 @@ def test_trip_repairs_and_types(spark):
     ]
     good, bad = split_trips(_lines(spark, lines))
     rows = {r.Trip_Id: r for r in good.collect()}
-    assert rows[10000083].Trip__Duration == 720
-    assert rows[10000083].Start_Station_Id is None and rows[10000083].Bike_Id is None
-    assert rows[10000083].Start_Time == dt.datetime(2020, 10, 3, 13, 28)
-    assert rows[10000083].Start_Station_Name == "ANNULLED St"
-    assert rows[10000083].End_Station_Name == "Quoted Name"
-    assert rows[10000083].User_Type == "Member"
-    assert rows[9000001].Trip__Duration == 720
-    assert rows[9000001].End_Time == dt.datetime(2020, 1, 2, 9, 0)
+    assert rows[17204456].Trip__Duration == 415
+    assert rows[17204456].Start_Station_Id is None and rows[17204456].Bike_Id is None
+    assert rows[17204456].Start_Time == dt.datetime(2021, 7, 19, 6, 5)
+    assert rows[17204456].Start_Station_Name == "NULLARBOR Rd"
+    assert rows[17204456].End_Station_Name == "Old Mill"
+    assert rows[17204456].User_Type == "Member"
+    assert rows[9318804].Trip__Duration == 338
+    assert rows[9318804].End_Time == dt.datetime(2021, 5, 6, 8, 21)
     assert rows[10000085].Trip__Duration == 1526
     assert rows[900000160].Trip__Duration == 7239
     reasons = {r.line_no: r.reason for r in bad.collect()}
@@ -62,23 +62,23 @@ def _records(spark, payloads: list[bytes]):
 def test_access_log_fields_and_errors(spark):
     # Made-up access-log lines; the address and agents are placeholders.
     lines = [
-        b'10.0.0.1 - - [30/Apr/2019:21:11:42] "PUT /tag/category/tag HTTP/1.1" [401] 155 "https://example.org/a/b" "Mozilla/5.0 (X11)"',
-        b'10.0.0.2 - - [30/Apr/2019:21:11:43] "GET / HTTP/1.1" [401$] 155 "-" "curl/8"',
-        b'10.0.0.3 - - [30/Apr/2019:21:11:44] "GET / HTTP/1.1" [200] 17',
+        b'198.51.100.7 - - [02/Feb/2024:06:30:05] "POST /orders/17 HTTP/1.1" [201] 912 "https://shop.example/cart/3" "Harvester/2.4 (test)"',
+        b'198.51.100.8 - - [02/Feb/2024:06:30:06] "GET /menu HTTP/1.1" [503$] 40 "-" "probe/1"',
+        b'198.51.100.9 - - [02/Feb/2024:06:30:07] "GET /menu HTTP/1.1" [200] 17',
         b"\xff\xfe broken",
     ]
     good, bad = split_access_logs(_records(spark, lines))
     rows = sorted(good.collect(), key=lambda r: r.remote_addr)
     assert len(rows) == 2
     first, third = rows
-    assert first.timelocal == "2019-04-30 21:11:42"
-    assert first.request_type == "PUT /tag/category/tag HTTP/1.1"
-    assert first.status == 401 and first.body_bytes_sent == "155"
-    assert first.http_referer == "https://example.org" and first.http_user_agent == "Mozilla"
+    assert first.timelocal == "2024-02-02 06:30:05"
+    assert first.request_type == "POST /orders/17 HTTP/1.1"
+    assert first.status == 201 and first.body_bytes_sent == "912"
+    assert first.http_referer == "https://shop.example" and first.http_user_agent == "Harvester"
     assert third.http_referer is None and third.http_user_agent is None
     errors = bad.collect()
     assert len(errors) == 2
-    assert {e.status for e in errors} == {"401$", None}
+    assert {e.status for e in errors} == {"503$", None}
     assert all(isinstance(e.raw, str) for e in errors)
 
 
