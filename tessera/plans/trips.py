@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.trips import TRIP_SCHEMA, split_trips
-from tessera.session import run_folder, use_utc
-from tessera.sources.sinks import table_exists, write_table
+from tessera.session import matching_paths, run_folder, use_utc
+from tessera.sources.sinks import latest_version, version_path, write_table, write_version
 from tessera.sources.tables import read_table
 
 
@@ -25,56 +25,47 @@ def bike_trips_to_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(TRIP_SCHEMA).parquet(table)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _move_all(spark: SparkSession, src: str, dst: str, pattern: str) -> int:
-    """Rename every file of ``src`` matching ``pattern`` into ``dst`` (a metadata move
-    on the cluster file system); returns the number moved."""
-    jvm = spark.sparkContext._jvm
-    fs, src_p = _fs(spark, src)
-    if not fs.exists(src_p):
-        return 0
-    dst_p = jvm.org.apache.hadoop.fs.Path(dst)
-    fs.mkdirs(dst_p)
-    moved = 0
-    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(src_p, pattern)) or []
-    for st in statuses:
-        if st.isFile():
-            fs.rename(st.getPath(), jvm.org.apache.hadoop.fs.Path(dst_p, st.getPath().getName()))
-            moved += 1
-    return moved
+def _move_all(spark: SparkSession, src: str, dst: str, pattern: str) -> None:
+    """Rename every file of ``src`` matching ``pattern`` into ``dst``, a metadata move on
+    the cluster's file system. A name that is taken there gets a suffix."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for source in matching_paths(spark, os.path.join(src, pattern)):
+        fs = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs.mkdirs(path(dst))
+        name, end = os.path.splitext(os.path.basename(source))
+        target = path(dst, name + end)
+        if fs.exists(target):
+            target = path(dst, f"{name}-{uuid.uuid4().hex[:8]}{end}")
+        if not fs.rename(path(source), target):
+            raise OSError(f"cannot move {source} to {target}")
 
 
 def ingest_landing(spark: SparkSession, landing: str, interim: str, archive: str, table: str) -> bool:
-    """Claim ``*.csv`` from ``landing`` into ``interim``, replace the existing trip
-    ``table`` with their typed rows, then move them to ``archive``.
-
-    Returns False (and changes nothing) when no file is claimed. Files left in
-    ``interim`` by an interrupted run are processed again by the next one, so a run
-    can stop at any point and be resumed. The table is never created here.
+    """Claim ``*.csv`` from ``landing``, make their typed rows the next version of the
+    trip ``table``, then move them to ``archive``.
+
+    Returns False (and leaves the table alone) when there is no file to claim. A claim is
+    a folder in ``interim`` named after the version that it becomes. A run that follows a
+    stopped one therefore knows what is left to do: files of a committed version are only
+    archived, others are read again. The table must have a first version; see
+    :func:`tessera.sources.sinks.write_version`.
     """
     use_utc(spark)
-    if not table_exists(spark, table):
+    current = latest_version(spark, table)
+    if current is None:
         raise FileNotFoundError(f"trip table {table} does not exist")
-    _move_all(spark, landing, interim, "*.csv")
-    fs, interim_p = _fs(spark, interim)
-    claimed = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(interim_p, "*.csv")) or []
-    if len(claimed) == 0:
+    for claim in matching_paths(spark, os.path.join(interim, "version=*")):
+        if int(claim.rsplit("=", 1)[1]) <= current:
+            _move_all(spark, claim, archive, "*.csv")
+    claim = version_path(interim, current + 1)
+    _move_all(spark, landing, claim, "*.csv")
+    if not matching_paths(spark, os.path.join(claim, "*.csv")):
         return False
-    lines = spark.read.text(os.path.join(interim, "*.csv")).select(
-        F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line")
-    )
+    lines = spark.read.text(os.path.join(claim, "*.csv")).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
     good, bad = split_trips(lines)
-    staged = os.path.join(os.path.dirname(table.rstrip("/")), f".staged-{uuid.uuid4().hex[:8]}")
-    # Materialise first: the new contents must not depend on the files being moved next.
-    write_table(good, staged, mode="overwrite")
-    write_table(spark.read.schema(TRIP_SCHEMA).parquet(staged), table, mode="overwrite", create="never")
-    write_table(bad, table.rstrip("/") + "_rejects", mode="append")
-    _move_all(spark, interim, archive, "*.csv")
+    write_version(bad, table.rstrip("/") + "_rejects", current + 1)
+    write_version(good, table, current + 1)
+    _move_all(spark, claim, archive, "*.csv")
     return True
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.session import path_exists
+from tessera.session import matching_paths, path_exists
 
 
 def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
@@ -67,6 +67,33 @@ def write_table(
     return path
 
 
+def version_path(table: str, version: int) -> str:
+    return f"{table.rstrip('/')}/version={version}"
+
+
+def latest_version(spark: SparkSession, table: str) -> int | None:
+    """The newest complete version of a versioned table; None if it has none."""
+    done = matching_paths(spark, f"{table.rstrip('/')}/version=*/_SUCCESS")
+    return max((int(p.split("/")[-2].split("=")[1]) for p in done), default=None)
+
+
+def write_version(df: DataFrame, table: str, version: int) -> None:
+    """Write the whole next state of a versioned table.
+
+    Readers see it once its success marker is there, so a write that stops halfway
+    leaves the version before it in force; writing the same version again replaces it.
+    """
+    df.write.mode("overwrite").parquet(version_path(table, version))
+
+
+def read_latest(spark: SparkSession, table: str) -> DataFrame:
+    """The newest complete version of a versioned table."""
+    version = latest_version(spark, table)
+    if version is None:
+        raise FileNotFoundError(f"table {table} does not exist")
+    return spark.read.parquet(version_path(table, version))
+
+
 def write_text(df: DataFrame, path: str, fmt: str = "csv", header: bool = True) -> str:
     """Results as CSV with a header, JSON lines or plain text lines."""
     if fmt == "csv":

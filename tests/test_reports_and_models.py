@@ -13,6 +13,7 @@ from tessera.operators.models import grade_auc
 from tessera.operators.taxi import mark_best
 from tessera.operators.trips import TRIP_SCHEMA
 from tessera.plans.trips import ingest_landing
+from tessera.sources.sinks import read_latest, write_version
 
 
 def test_manifest_has_header_in_every_shard(spark, tmp_path):
@@ -66,7 +67,7 @@ def test_penguin_encoding(spark):
 
 def test_landing_ingest_claims_archives_and_resumes(spark, tmp_path):
     landing, interim, archive, table = (str(tmp_path / n) for n in ("landing", "interim", "archive", "trips"))
-    spark.createDataFrame([], TRIP_SCHEMA).write.parquet(table)
+    write_version(spark.createDataFrame([], TRIP_SCHEMA), table, 0)
     os.makedirs(landing)
     # made-up trip lines for the test
     header = "Trip Id,Trip  Duration,Start Station Id,Start Time,Start Station Name,End Station Id,End Time,End Station Name,Bike Id,User Type"
@@ -75,13 +76,20 @@ def test_landing_ingest_claims_archives_and_resumes(spark, tmp_path):
     with open(os.path.join(landing, "notes.txt"), "w") as f:
         f.write("not a csv\n")
     assert ingest_landing(spark, landing, interim, archive, table)
-    assert spark.read.parquet(table).count() == 1
+    assert read_latest(spark, table).count() == 1
     assert os.listdir(archive) == ["a.csv"] and os.listdir(landing) == ["notes.txt"]
     assert not ingest_landing(spark, landing, interim, archive, table)
-    assert spark.read.parquet(table).count() == 1
-    # a file left in the interim folder by an interrupted run is picked up next time
-    with open(os.path.join(interim, "b.csv"), "w") as f:
+    assert read_latest(spark, table).count() == 1
+    # a run that stopped while writing version 2 left its claim and an unfinished table
+    os.makedirs(os.path.join(interim, "version=2"))
+    os.makedirs(os.path.join(table, "version=2"))
+    with open(os.path.join(interim, "version=2", "b.csv"), "w") as f:
         f.write(header + "\n10000002,60,7000,1/2/2020 7:03,A,7001,1/2/2020 8:03,B,5,Member\n10000003,60\n")
     assert ingest_landing(spark, landing, interim, archive, table)
-    assert [r.Trip_Id for r in spark.read.parquet(table).collect()] == [10000002]
+    assert [r.Trip_Id for r in read_latest(spark, table).collect()] == [10000002]
+    assert sorted(os.listdir(archive)) == ["a.csv", "b.csv"]
+    # one that stopped before archiving left files whose rows are in the table already
+    os.rename(os.path.join(archive, "b.csv"), os.path.join(interim, "version=2", "b.csv"))
+    assert not ingest_landing(spark, landing, interim, archive, table)
+    assert [r.Trip_Id for r in read_latest(spark, table).collect()] == [10000002]
     assert sorted(os.listdir(archive)) == ["a.csv", "b.csv"]
