@@ -15,7 +15,7 @@ the parents that occur in the changes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHILD = "contact_details"
@@ -202,6 +202,29 @@ def delete_matching(target: DataFrame, keys: DataFrame, key: str = "id") -> Data
     return target.join(keys.select(key).where(F.col(key).isNotNull()), key, "left_anti")
 
 
+def version_history(
+    target: DataFrame, changes: DataFrame, key: str = "id", cols: tuple[str, ...] = ("name", "company"), time_col: str = "change_time"
+) -> DataFrame:
+    """All versions of each key's ``cols``: version, valid_from, valid_to and is_current.
+
+    The target's row is version 1 with no start. A null change value keeps the value
+    before it; changes of one key at one time act as one, the greatest value winning; a
+    change that alters nothing opens no version.
+    """
+    merged = changes.groupBy(key, F.col(time_col).alias("valid_from")).agg(*[F.max(c).alias(c) for c in cols])
+    first = target.select(key, F.lit(None).cast(changes.schema[time_col].dataType).alias("valid_from"), *cols)
+    in_order = Window.partitionBy(key).orderBy(F.col("valid_from").asc_nulls_first())
+    filled = first.unionByName(merged).select(key, "valid_from", *[F.last(c, ignorenulls=True).over(in_order).alias(c) for c in cols])
+    same = F.lit(True)
+    for c in cols:
+        same = same & F.col(c).eqNullSafe(F.lag(c).over(in_order))
+    opened = filled.withColumn("__new", (F.row_number().over(in_order) == 1) | ~same).where("__new")
+    end = F.lead("valid_from").over(in_order)
+    return opened.select(
+        key, F.row_number().over(in_order).alias("version"), *cols, "valid_from", end.alias("valid_to"), end.isNull().alias("is_current")
+    )
+
+
 def insert_rows(target: DataFrame, source: DataFrame) -> DataFrame:
     """Append ``source`` to ``target`` by column position, repeats kept."""
     return target.union(source.select(*source.columns[: len(target.columns)]))

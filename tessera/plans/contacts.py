@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tessera.operators import nested
 from tessera.session import run_folder, use_utc
@@ -71,9 +71,20 @@ def contacts_patch_rows_dynamic(spark: SparkSession, root: str) -> DataFrame:
     return _write_next_state(spark, "contacts_patch_rows_dynamic", nested.patch_rows_dynamic(master, changes))
 
 
-def contacts_delete_where(spark: SparkSession, root: str) -> DataFrame:
+def contacts_delete_where(spark: SparkSession, root: str, predicate: Column | None = None) -> DataFrame:
+    """The master without the rows where ``predicate`` is true; by default, without the
+    ids that the change table names."""
     master, changes = _inputs(spark, root)
-    return _write_next_state(spark, "contacts_delete_where", nested.delete_matching(master, changes))
+    kept = nested.delete_matching(master, changes) if predicate is None else nested.delete_where(master, predicate)
+    return _write_next_state(spark, "contacts_delete_where", kept)
+
+
+def contacts_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each customer's name and company, with the time it was valid."""
+    master, changes = _inputs(spark, root)
+    out = os.path.join(run_folder(spark, "contacts_history"), "contact_versions")
+    write_table(nested.version_history(master, changes), out, mode="overwrite")
+    return spark.read.parquet(out)
 
 
 def contacts_insert_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -211,7 +222,26 @@ UNION ALL
 SELECT id, name, company, contact_details FROM ins WHERE id NOT IN (SELECT id FROM contact_master)
 """
 
+# Every column is carried forward by counting its non-null values so far: rows with the
+# same count share the value that opened the count.
+VERSION_HISTORY_SQL = """
+WITH m AS (SELECT id, change_time AS t, max(name) AS name, max(company) AS company FROM contact_updates GROUP BY ALL),
+a AS (SELECT id, NULL AS t, name, company FROM contact_master UNION ALL SELECT * FROM m),
+g AS (
+  SELECT *, count(name) OVER w AS gn, count(company) OVER w AS gc, row_number() OVER w AS n
+  FROM a WINDOW w AS (PARTITION BY id ORDER BY t NULLS FIRST)),
+f AS (
+  SELECT id, t, n, max(name) OVER (PARTITION BY id, gn) AS name, max(company) OVER (PARTITION BY id, gc) AS company FROM g),
+o AS (
+  SELECT f.id, f.name, f.company, f.t FROM f LEFT JOIN f AS p ON p.id = f.id AND p.n = f.n - 1
+  WHERE f.n = 1 OR f.name IS DISTINCT FROM p.name OR f.company IS DISTINCT FROM p.company)
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, name, company, t AS valid_from, lead(t) OVER w AS valid_to,
+  lead(t) OVER w IS NULL AS is_current
+FROM o WINDOW w AS (PARTITION BY id ORDER BY t NULLS FIRST)
+"""
+
 CONTACTS_REFERENCE_SQL = {
+    "contacts_history": VERSION_HISTORY_SQL,
     "contacts_upsert_classified": UPSERTED_SQL,
     "contacts_update_children": UPDATED_CHILDREN_SQL,
     "contacts_apply_changes": APPLIED_CHANGES_SQL,
