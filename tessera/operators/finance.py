@@ -216,8 +216,12 @@ def employee_high_value(star: Star, as_of: int | None = None, percentile: float
     else:
         tx = tx.where(F.col("amount") >= F.lit(threshold))
     counts = tx.groupBy("employee_id", "employee_name").agg(F.count(F.lit(1)).alias("high_value_count"))
-    w = Window.orderBy(F.desc("high_value_count"))
-    return counts.withColumn("employee_rank", F.rank().over(w).cast("int"))
+    # Ranks come from the few distinct counts, so no task sorts all employees.
+    above = F.sum("employees").over(Window.orderBy(F.desc("high_value_count")).rowsBetween(Window.unboundedPreceding, -1))
+    ranks = counts.groupBy("high_value_count").agg(F.count("*").alias("employees")).select(
+        "high_value_count", (F.coalesce(above, F.lit(0)) + 1).cast("int").alias("employee_rank")
+    )
+    return counts.join(ranks, "high_value_count").select("employee_id", "employee_name", "high_value_count", "employee_rank")
 
 
 def employee_fraud_correlation(star: Star) -> DataFrame:
@@ -407,14 +411,14 @@ def high_risk_mix(star: Star) -> DataFrame:
         F.when(F.col("gid") == 6, F.col("employee_id")),
     )
     out = sets.select(dimension.alias("dimension"), member.alias("member"), "volume", "high_risk_count")
-    total = F.sum("high_risk_count").over(Window.partitionBy("dimension"))
-    return out.select(
+    totals = out.groupBy("dimension").agg(F.sum("high_risk_count").alias("total"))
+    return out.join(F.broadcast(totals), "dimension").select(
         "dimension",
         "member",
         F.col("volume").cast("long").alias("volume"),
         F.col("high_risk_count").cast("long").alias("high_risk_count"),
         _ratio("high_risk_count", "volume").alias("high_risk_rate"),
-        F.try_divide(F.col("high_risk_count").cast("double"), total.cast("double")).alias("high_risk_share"),
+        F.try_divide(F.col("high_risk_count").cast("double"), F.col("total").cast("double")).alias("high_risk_share"),
     )
 
 
