@@ -101,7 +101,35 @@ def test_line_dedup_equals_comparing_every_line_with_all_earlier_ones(spark, tex
         expected[i] = None if text is None else "\n".join(kept)
     for crowded in (1_000, 1):
         monkeypatch.setattr(line_dedup, "CROWDED", crowded)
-        assert {r.doc_id: r.text for r in line_dedup.dedup_lines(_documents(spark, texts)).collect()} == expected
+        assert {r.doc_id: r.text for r in line_dedup.dedup_lines(_documents(spark, texts), edits=1).collect()} == expected
+
+
+def test_line_dedup_finds_replaced_words_dates_and_numbers(spark, monkeypatch):
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            before, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+        return row[-1]
+
+    r = random.Random(11)
+    lines = ["Opened on 2021-03-04 by the town", "Opened on 2021-11-25 by the town", "There were 17 boats in the harbour", "There were 42 boats in the harbour", "We saw a red door in the old wall", "We saw a tall door in the old wall"]
+    for _ in range(40):
+        line = "".join(r.choices("abcdefg  ", k=r.randint(20, 70))).replace(" ", "-")
+        lines.append(line)
+        for _ in range(3):
+            for _ in range(r.randint(1, 6)):
+                at = r.randrange(len(line))
+                line = line[:at] + r.choice(["", "x", "yz"]) + line[at + r.randint(0, 1) :]
+            lines.append(line)
+    r.shuffle(lines)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    for edits, crowded in ((2, 1_000), (4, 1_000), (4, 1)):
+        near = {i for i, b in enumerate(lines) if len(b) >= 20 and any(a == b or len(a) >= 20 and distance(a, b) <= edits for a in lines[:i])}
+        monkeypatch.setattr(line_dedup, "CROWDED", crowded)
+        found = line_dedup.dedup_lines(docs, edits=edits).where("n_near + n_equal > 0").collect()
+        assert {row.doc_id for row in found} == near
 
 
 @pytest.mark.parametrize("edits", [1, 2, 3])
