@@ -4,7 +4,9 @@ Every window of ``WINDOW`` words is filed under its anchor, the group of ``GRAM`
 it with the least hash, so equal windows share an anchor. Neighbouring windows with one
 anchor form a run. Runs that repeat whole need no search. Runs that share an anchor but
 differ, as at the edges of a copied passage, go to the anchor's shard: an FM-index of the
-shard's texts in which backward search finds the first occurrence of each window.
+shard's texts in which backward search finds the first occurrence of each window. Where
+very many differing runs share an anchor, as around a common passage, each window is filed
+by itself under its own hash instead, so that no shard grows with the corpus.
 """
 
 from __future__ import annotations
@@ -24,6 +26,10 @@ WINDOW = 20
 GRAM = 8
 #: About so many runs make up one shard's index.
 SHARD_RUNS = 3_000
+#: Runs are cut into single windows if more different ones than this share their anchor.
+CROWDED_RUNS = 3_000
+#: Crowded anchors are looked for in one of so many documents.
+SAMPLED = 16
 #: A run's windows are numbered in the low digits of its position.
 _RUN = 64
 _BASE = 0x9E3779B97F4A7C15
@@ -44,31 +50,39 @@ class _WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
 
 
-def runs_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, content hash, first window and number of windows of each run."""
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return hashes ^ (hashes >> np.uint64(29))
+
+
+def runs_of(words: np.ndarray, crowded: np.ndarray = np.zeros(0, np.uint64)) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor hash, content hash, first window and number of windows of each run.
+
+    Each window at a ``crowded`` anchor is a run of its own, with its content as anchor.
+    """
     if len(words) < WINDOW:
         return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2
     grams = np.zeros(len(words) - GRAM + 1, np.uint64)
     for i in range(GRAM):
         grams = grams * np.uint64(_BASE) + words[i : i + len(grams)]
-    grams = (grams ^ (grams >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    grams ^= grams >> np.uint64(29)
+    grams = _mixed(grams)
     width = WINDOW - GRAM + 1
     anchor = np.lib.stride_tricks.sliding_window_view(grams, width).argmin(axis=1) + np.arange(len(words) - WINDOW + 1)
-    start = np.flatnonzero(np.diff(anchor, prepend=-1))
+    single = np.isin(grams, crowded)[anchor]
+    start = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | single)
     count = np.diff(start, append=len(anchor))
     power = np.cumprod(np.full(len(words), _BASE, np.uint64))
     inverse = np.cumprod(np.full(len(words), pow(_BASE, -1, 2**64), np.uint64))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * power)])
     content = (total[start + count + WINDOW - 1] - total[start]) * inverse[start] + count.astype(np.uint64)
-    return grams[anchor[start]], content, start, count
+    return np.where(single[start], _mixed(content), grams[anchor[start]]), content, start, count
 
 
-def _file_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _file_runs(batches: Iterator[pa.RecordBatch], crowded: np.ndarray = np.zeros(0, np.uint64)) -> Iterator[pa.RecordBatch]:
     """Runs of (doc, text) rows; those that repeat within the batch are marked and spread out."""
     hashes = _WordHashes()
     for batch in batches:
-        found = [runs_of(hashes.of(text.as_py())) for text in batch.column(1)]
+        found = [runs_of(hashes.of(text.as_py()), crowded) for text in batch.column(1)]
         docs = np.repeat(batch.column(0).to_numpy(), [len(f[2]) for f in found])
         anchor, content, start, count = (np.concatenate(c) for c in zip(*found)) if found else runs_of(np.zeros(0))
         place = start * _RUN + count
@@ -113,12 +127,32 @@ def _search_shard(shard: pa.Table) -> pa.Table:
     return pa.table({"doc": shard["doc"], "start": shard["place"].to_numpy() // _RUN, "bits": bits}).filter(pa.array(bits != 0))
 
 
+def crowded_anchors(docs: DataFrame) -> np.ndarray:
+    """Anchors that more than about ``CROWDED_RUNS`` different runs share, judged by a sample.
+
+    A missed or needless one changes how the work is spread, not what is found.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = _WordHashes()
+        for batch in batches:
+            for text in batch.column(0):
+                anchor, content, *_ = runs_of(hashes.of(text.as_py()))
+                yield pa.record_batch({"anchor": anchor.view(np.int64), "content": content.view(np.int64)})
+
+    sample = docs.where(F.pmod(F.xxhash64("doc"), F.lit(SAMPLED)) == 0).select("text")
+    counts = sample.mapInArrow(run, "anchor long, content long").distinct().groupBy("anchor").count()
+    return np.array([r["anchor"] for r in counts.where(F.col("count") * SAMPLED > CROWDED_RUNS).select("anchor").collect()], np.int64).view(np.uint64)
+
+
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Rows (doc, start, bits): window ``start`` + i of the document starts earlier if bit i is set.
 
     ``docs`` holds (doc, text) with whole-number ids.
     """
-    filed = docs.where("doc is not null").mapInArrow(_file_runs, "anchor long, content long, doc long, place long, repeated boolean")
+    docs = docs.where("doc is not null")
+    crowded = crowded_anchors(docs)
+    filed = docs.mapInArrow(lambda batches: _file_runs(batches, crowded), "anchor long, content long, doc long, place long, repeated boolean")
     by_anchor = Window.partitionBy("anchor", "repeated").orderBy("content", "doc", "place")
     by_content = Window.partitionBy("anchor", "repeated", "content").orderBy("doc", "place")
     runs = (

@@ -141,7 +141,10 @@ def test_bit_parallel_distance_agrees_with_levenshtein(spark, edits):
     assert df.where(line_dedup.within_edits(F.col("x"), F.col("y"), edits) != (F.levenshtein("a", "b") <= edits)).count() == 0
 
 
-def test_passage_dedup_equals_remembering_every_window(spark, texts):
+@pytest.mark.parametrize("crowded", [3_000, 1])
+def test_passage_dedup_equals_remembering_every_window(spark, texts, monkeypatch, crowded):
+    monkeypatch.setattr(substring_dedup, "CROWDED_RUNS", crowded)
+    monkeypatch.setattr(substring_dedup, "SAMPLED", 1)
     seen, expected = set(), {}
     for i, text in enumerate(texts):
         words = (text or "").encode().split()
@@ -155,6 +158,17 @@ def test_passage_dedup_equals_remembering_every_window(spark, texts):
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in rows} == expected
 
 
+def test_different_surroundings_of_one_passage_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "CROWDED_RUNS", 50)
+    monkeypatch.setattr(substring_dedup, "SAMPLED", 1)
+    passage = " ".join(f"common{i}" for i in range(12))
+    texts = [" ".join(f"before{n}x{i}" for i in range(15)) + f" {passage} " + " ".join(f"after{n}x{i}" for i in range(15)) for n in range(300)]
+    crowded = substring_dedup.crowded_anchors(spark.createDataFrame(list(enumerate(texts)), "doc long, text string"))
+    hashes = substring_dedup._WordHashes()
+    largest = lambda *known: np.unique(np.concatenate([substring_dedup.runs_of(hashes.of(t), *known)[0] for t in texts]), return_counts=True)[1].max()
+    assert largest() > 50 and largest(crowded) == 1
+
+
 def test_packing_keeps_every_id_once_without_gaps(spark, texts):
     tokenizer, ids, filled = Tokenizer.from_file(tokenizer_path()), {}, defaultdict(list)
     for i, text in enumerate(texts):
