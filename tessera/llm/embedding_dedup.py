@@ -70,6 +70,30 @@ def _compare(ids: np.ndarray, copies: np.ndarray, units: np.ndarray, codes: np.n
         label = low
 
 
+def deal_buckets(coded: DataFrame, tables: int) -> DataFrame:
+    """The vectors of shared buckets, copied to each pair of blocks (``meeting``) and dealt to calls.
+
+    ``coded`` holds (vector, first, copies, codes). A vector of a large bucket is copied
+    once per block; the number of calls follows these copies, so that a call holds about
+    ``CALL_ROWS`` rows however large the buckets are.
+    """
+    members = coded.select("*", F.posexplode("codes").alias("table", "code"))
+    shared = members.groupBy("table", "code").agg(F.count("*").alias("size")).where("size > 1")
+    shared = written(shared.withColumn("blocks", F.ceil(F.col("size") / BLOCK_ROWS).cast("int")), "buckets")
+    extra = shared.agg(F.sum(F.col("size") * (F.col("blocks") - 1))).first()[0] or 0
+    calls = max(1, (coded.count() * tables + extra) // CALL_ROWS)
+    # A row meets each block once; its own block meets itself.
+    return (
+        members.join(shared, ["table", "code"])
+        .withColumn("own", F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("meeting", F.xxhash64("table", "code", F.least("own", "other"), F.greatest("own", "other")))
+        .withColumn("right", F.col("own") > F.col("other"))
+        .withColumn("call", F.pmod("meeting", F.lit(calls)))
+        .select("call", "meeting", "right", "table", "first", "copies", "vector", "codes")
+    )
+
+
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", min_cosine: float = MIN_COSINE, tables: int = TABLES, depth: int = DEPTH, width: float = WIDTH) -> DataFrame:
     """One row per input row: id, n_links, component_id and kept.
 
@@ -92,20 +116,6 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
             yield pa.record_batch([*batch.columns, pa.array(list(codes), pa.list_(pa.int64()))], names=[*batch.schema.names, "codes"])
 
     coded = written(distinct.mapInArrow(hashed, f"vector {vector_type}, first long, copies long, codes array<long>"), "vectors")
-    members = coded.select("*", F.posexplode("codes").alias("table", "code"))
-    shared = members.groupBy("table", "code").agg(F.count("*").alias("size")).where("size > 1")
-    blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
-    own = F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int")
-    dealt = (
-        members.join(shared, ["table", "code"])
-        .withColumn("blocks", blocks)
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("meeting", F.xxhash64("table", "code", F.least("own", "other"), F.greatest("own", "other")))
-        .withColumn("right", F.col("own") > F.col("other"))
-    )
-    # A row meets each block once; its own block meets itself.
-    calls = max(1, coded.count() * tables // CALL_ROWS)
 
     def compare(group: pa.Table) -> pa.Table:
         meeting = group["meeting"].to_numpy()
@@ -121,10 +131,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         some = links > 0
         return pa.table({"first": ids[some], "links": links[some], "label": label[some]})
 
-    found = written(
-        dealt.withColumn("call", F.pmod("meeting", F.lit(calls))).select("call", "meeting", "right", "table", "first", "copies", "vector", "codes").groupBy("call").applyInArrow(compare, "first long, links long, label long"),
-        "links",
-    )
+    found = written(deal_buckets(coded, tables).groupBy("call").applyInArrow(compare, "first long, links long, label long"), "links")
     roots = connected_components(found, "first", "label").withColumnRenamed("node", "first")
     links = found.groupBy("first").agg(F.sum("links").alias("links"))
     groups = distinct.join(links, "first", "left").join(roots, "first", "left")

@@ -222,6 +222,14 @@ def test_near_vectors_are_linked_by_exact_cosine(spark):
     assert [rows[i].n_links for i in range(len(rows))] == [*(near.sum(axis=1) - 1), *[0] * len(odd)]
 
 
+def test_a_large_bucket_is_dealt_to_calls_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 10)
+    monkeypatch.setattr(embedding_dedup, "CALL_ROWS", 500)
+    coded = spark.range(600).selectExpr("array(1.0D) vector", "id first", "1L copies", "array(7L, 8L) codes")
+    sizes = [row["count"] for row in embedding_dedup.deal_buckets(coded, 2).groupBy("call").count().collect()]
+    assert sum(sizes) == 600 * 60 * 2 and max(sizes) < 3 * 500
+
+
 def test_top_k_equals_scoring_every_pair(spark):
     r = np.random.default_rng(2)
     vectors = np.round(r.normal(size=(400, 8)) * 2) / 64
