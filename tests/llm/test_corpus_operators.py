@@ -99,8 +99,9 @@ def test_line_dedup_equals_comparing_every_line_with_all_earlier_ones(spark, tex
                 kept.append(line)
             seen.append(line)
         expected[i] = None if text is None else "\n".join(kept)
-    for crowded in (1_000, 1):
-        monkeypatch.setattr(line_dedup, "CROWDED", crowded)
+    for size in (1_000, 2):
+        monkeypatch.setattr(line_dedup, "PROBE_BLOCK", size)
+        monkeypatch.setattr(line_dedup, "INDEX_BLOCK", size)
         assert {r.doc_id: r.text for r in line_dedup.dedup_lines(_documents(spark, texts), edits=1).collect()} == expected
 
 
@@ -125,13 +126,36 @@ def test_line_dedup_finds_replaced_words_dates_and_numbers(spark, monkeypatch):
             lines.append(line)
     r.shuffle(lines)
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
-    for edits, crowded in ((2, 1_000), (4, 1_000), (4, 1)):
+    for edits, size in ((2, 1_000), (4, 1_000), (4, 2)):
         near = {i for i, b in enumerate(lines) if len(b) >= 20 and any(a == b or len(a) >= 20 and distance(a, b) <= edits for a in lines[:i])}
-        monkeypatch.setattr(line_dedup, "CROWDED", crowded)
+        monkeypatch.setattr(line_dedup, "PROBE_BLOCK", size)
+        monkeypatch.setattr(line_dedup, "INDEX_BLOCK", size)
         found = line_dedup.dedup_lines(docs, edits=edits).where("n_near + n_equal > 0").collect()
         assert {row.doc_id for row in found} == near
 
 
+def test_blank_lines_and_clashing_columns_survive_line_dedup(spark):
+    texts = ["one line\r\n\r\n \t\r\nanother", "third\r\n\r\n\r\none line\r", None]
+    docs = spark.createDataFrame([(i, t, 8, "mine", "x") for i, t in enumerate(texts)], "doc_id long, text string, n_equal int, near string, row string")
+    rows = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert [rows[i].text for i in range(3)] == [texts[0], "third\r\n\r\n\r", None]
+    assert {(r.n_equal, r.near, r.row) for r in rows.values()} == {(8, "mine", "x")}
+
+
+def test_near_agrees_with_levenshtein_on_long_lines(spark):
+    r = random.Random(8)
+    base, pairs = "".join(r.choices("abcd é漢", k=150)), []
+    for _ in range(300):
+        both = [base, base]
+        for _ in range(r.randint(0, 4)):
+            side, at = r.randrange(2), r.randrange(150)
+            both[side] = both[side][:at] + "".join(r.choices("abxy", k=r.randint(0, 3))) + both[side][at + r.randint(0, 2) :]
+        pairs.append(tuple(both))
+    df = spark.createDataFrame(pairs, "a string, b string")
+    for edits in (1, 4):
+        assert df.where(line_dedup.near(F.col("a"), F.col("b"), edits) != (F.levenshtein("a", "b") <= edits)).count() == 0
+
+
 @pytest.mark.parametrize("edits", [1, 2, 3])
 def test_bit_parallel_distance_agrees_with_levenshtein(spark, edits):
     r = random.Random(edits)
