@@ -359,3 +359,28 @@ def coefficients(models: DataFrame) -> DataFrame:
     """Fitted coefficients per key: order, AR and MA arrays, drift (mean of the
     differenced series), innovation variance and AICc."""
     return models.select("cpcode", "p", "d", "q", "ar", "ma", "drift", "sigma2", "aicc")
+
+
+def backtest(daily: DataFrame, test_days: int = 30, confidence: float = 0.9, value: str = "originhits") -> DataFrame:
+    """How well each key's last ``test_days`` days are forecast from the days before them.
+
+    The period ends with the key's last known day. Errors are means over its known days:
+    ``model_mae`` for the fitted model, ``naive_mae`` for repeating the last value before
+    the period; ``coverage`` is the share of values inside the forecast interval. Keys with
+    fewer than three known days before the period are left out.
+    """
+    known = daily.where(F.col(value).isNotNull())
+    ends = known.groupBy("cpcode").agg(F.max("dt").alias("end"))
+    dated = known.join(ends, "cpcode").withColumn("is_test", F.datediff("end", "dt") < test_days)
+    models = fit_models(regularize(dated.where("not is_test").select("dt", "cpcode", value))).checkpoint()
+    # Days may be missing before the period, so that forecasts start earlier.
+    horizon = models.join(ends, "cpcode").agg(F.max(F.datediff("end", "last_dt"))).first()[0] or test_days
+    tests = dated.where("is_test").select("cpcode", F.col("dt").alias("forecast_timestamp"), F.col(value).cast("double").alias("actual"))
+    last = models.select("cpcode", F.element_at("level_tail", -1).alias("naive"))
+    inside = F.col("actual").between(F.col("prediction_interval_lower_bound"), F.col("prediction_interval_upper_bound"))
+    return tests.join(forecast(models, horizon, confidence), ["cpcode", "forecast_timestamp"]).join(last, "cpcode").groupBy("cpcode").agg(
+        F.count("*").cast("int").alias("test_days"),
+        F.avg(F.abs(F.col("actual") - F.col("forecast_value"))).alias("model_mae"),
+        F.avg(F.abs(F.col("actual") - F.col("naive"))).alias("naive_mae"),
+        F.avg(inside.cast("double")).alias("coverage"),
+    )

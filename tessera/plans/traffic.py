@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import timeseries as ts
-from tessera.session import run_folder, use_utc
+from tessera.session import run_folder, use_utc, work_root
 from tessera.sources.tables import read_table
 
 
@@ -54,6 +54,12 @@ def traffic_history_with_forecast(spark: SparkSession, root: str) -> DataFrame:
     return ts.history_with_forecast(daily, ts.forecast(models, horizon=30, confidence=0.9))
 
 
+def backtest_traffic_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Error of the forecast over each code's last 30 days, against repeating the last value."""
+    work_root(spark)
+    return ts.backtest(_daily(spark, root))
+
+
 # Reference SQL (DuckDB dialect) for the jobs above that SQL can state exactly.
 
 DAILY_TRAFFIC_SERIES_SQL = """

@@ -1,9 +1,4 @@
-"""Labelled media files: ``<root>/<split>/<label>/<file>``.
-
-Files are read with the ``binaryFile`` source; the split and label come from the
-path, so any number of folders is read in parallel. Files directly under the root
-(stray top-level files) carry no label and are skipped.
-"""
+"""Folders of media files as tables."""
 
 from __future__ import annotations
 
@@ -11,28 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_labelled_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
-    """(path, split, label, length, content) for every file two folders below ``root``."""
-    base = root.rstrip("/")
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .load(base)
-    )
-    rel = F.regexp_extract(F.col("path"), r"^.*?" + _escape(base.split("://")[-1]) + r"/(.*)$", 1)
-    parts = F.split(rel, "/")
-    return files.where(F.size(parts) == 3).select(
-        "path",
-        F.get(parts, 0).alias("split"),
-        F.get(parts, 1).alias("label"),
-        "length",
-        "content",
-    )
-
-
-def _escape(text: str) -> str:
-    out = []
-    for ch in text:
-        out.append("\\" + ch if ch in r".^$*+?{}[]\|()" else ch)
-    return "".join(out)
+def read_file_folder(spark: SparkSession, root: str) -> DataFrame:
+    """(path, content) of every file at any depth below ``root``, with paths relative to it."""
+    base = root.rstrip("/").split("://")[-1]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return files.select(F.substr("path", F.instr("path", base) + len(base) + 1).alias("path"), "content")

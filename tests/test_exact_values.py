@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.cleaning import is_json_object
-from tessera.functions.jsonflat import allowlist_columns, flatten_paths
+from tessera.functions.jsonflat import allowlist_columns, flatten_paths, leaves_of
 from tessera.operators import timeseries as ts
 from tessera.streaming.jobs import click_event_time, window_keyed_sum
 
@@ -24,7 +24,7 @@ def test_only_whole_texts_are_json_objects(spark):
 def test_allowlist_rejects_lossy_casts_and_reads_deeper_objects(spark):
     docs = [{"n": 3}, {"n": 3.7}, {"n": True}, {"b": 2}, {"b": True}, {"properties": {"user": {"region": "north"}}}]
     df = spark.createDataFrame([(i, json.dumps(d)) for i, d in enumerate(docs)], "i int, t string").withColumn("v", F.parse_json("t"))
-    columns, failed = allowlist_columns(F.col("v"), [("n", "bigint"), ("b", "boolean"), ("properties_user_region", "string")])
+    columns, failed = allowlist_columns(leaves_of(F.col("v")), [("n", "bigint"), ("b", "boolean"), ("properties_user_region", "string")])
     rows = {r.i: r for r in df.select("i", *columns, failed.alias("failed")).collect()}
     assert [rows[i].failed for i in range(6)] == [False, True, True, True, False, False]
     assert rows[0].n == 3 and rows[4].b is True and rows[5].properties_user_region == "north"

@@ -7,7 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from tessera.functions.jsonflat import allowlist_columns, flatten_paths
+from tessera.functions.jsonflat import allowlist_columns, flatten_paths, leaves_of
 from tessera.operators.deadletter import split_access_logs, split_request_logs
 from tessera.operators.trips import split_trips
 
@@ -26,7 +26,7 @@ def test_trip_repairs_and_types(spark):
         HEADER,
         "17204456415,NULL,07/19/2021 06:05,NULLARBOR Rd,88,07/19/2021 06:12,\"Old Mill\",NULL,Member\r",
         "9318804338,41,5/6/2021 8:15,Pier,88,2021-05-06 08:21:00,Dock,12,Casual",
-        "10000085,1526,7000,1/2/2020 7:03,A,7001,1/2/2020 7:30,B,5,Casual",
+        "10350127,833,7000,1/2/2020 7:03,A,7001,1/2/2020 7:30,B,5,Casual",
         "900000160,7239,7000,1/2/2020 7:03,A,7001,1/2/2020 7:30,B,5,Casual",
         "10000086,100,7000,03.01.2020 10:00,A,7001,1/2/2020 7:30,B,5,Casual",
         "10000087,100,7000",
@@ -42,7 +42,7 @@ def test_trip_repairs_and_types(spark):
     assert rows[17204456].User_Type == "Member"
     assert rows[9318804].Trip__Duration == 338
     assert rows[9318804].End_Time == dt.datetime(2021, 5, 6, 8, 21)
-    assert rows[10000085].Trip__Duration == 1526
+    assert rows[10350127].Trip__Duration == 833
     assert rows[900000160].Trip__Duration == 7239
     reasons = {r.line_no: r.reason for r in bad.collect()}
     # a quoted comma still splits, shifting the bike id onto text
@@ -121,7 +121,7 @@ def test_allowlist_is_case_sensitive_and_typed(spark):
     df = spark.createDataFrame([(d,) for d in docs], "doc string").select(F.parse_json("doc").alias("v"))
     spec = [("client_id", "string"), ("properties_sourcetype", "string"), ("properties_card_position", "bigint"),
             ("properties_timespent", "double"), ("properties_location", "string")]
-    cols, failed = allowlist_columns(F.col("v"), spec)
+    cols, failed = allowlist_columns(leaves_of(F.col("v")), spec)
     rows = df.select(*cols, failed.alias("failed")).collect()
     assert rows[0].properties_sourcetype is None
     assert rows[0].properties_card_position == 303 and rows[0].properties_timespent == 1738.0
@@ -129,6 +129,13 @@ def test_allowlist_is_case_sensitive_and_typed(spark):
     assert rows[1].failed is True
 
 
+def test_allowlist_finds_names_however_they_are_nested(spark):
+    docs = ['{"client":{"id":"a"}}', '{"properties_user_id":5.0}', '{"properties":{"user":{"id":[[],{}]}}}', '{"properties":{"user":{"id":"b"}},"x":[{"y":null}]}', "7"]
+    df = spark.createDataFrame([(d,) for d in docs], "doc string").select("doc", F.parse_json("doc").alias("v"))
+    cols, failed = allowlist_columns(leaves_of(F.col("v")), [("client_id", "string"), ("properties_user_id", "string"), ("x_0_y", "bigint")], F.col("doc"))
+    assert [tuple(r) for r in df.select(*cols, failed).collect()] == [("a", None, None, False), (None, "5.0", None, False), (None, None, None, False), (None, "b", None, False), (None, None, None, False)]
+
+
 def test_cleaning_building_blocks(spark):
     from tessera.functions.cleaning import blank_null_tokens, decode_json, encode_json, split_to_columns
 

@@ -49,3 +49,26 @@ def test_spike_is_flagged(spark):
     spike = out[dt.date(2023, 3, 2)]
     assert spike.is_anomaly and 0.95 < spike.anomaly_probability <= 1.0
     assert all(r.anomaly_probability is None or 0.0 <= r.anomaly_probability <= 1.0 for r in out.values())
+
+
+def test_backtest_never_sees_the_days_it_is_tested_on(spark):
+    import datetime as dt
+
+    from tessera.operators.timeseries import backtest
+
+    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    start = dt.datetime(2023, 1, 1)
+    rows = [(start + dt.timedelta(days=i), 1, 500) for i in range(80) if i != 44]
+    rows += [(start + dt.timedelta(days=i), 2, None if i == 75 else 100 + 3 * i + i % 2) for i in range(80)]
+    rows += [(start + dt.timedelta(days=i), 3, i) for i in range(32)]
+    schema = "dt timestamp, cpcode long, originhits long"
+    found = {r.cpcode: r for r in backtest(spark.createDataFrame(rows, schema)).collect()}
+    assert set(found) == {1, 2} and tuple(found[1]) == (1, 30, 0.0, 0.0, 1.0)
+    assert found[2].test_days == 29 and found[2].model_mae < found[2].naive_mae and 0 <= found[2].coverage <= 1
+    # Raising every tested value by a large step raises the mean error by just that step.
+    moved = [(d, c, v + 10**6 if c == 2 and v is not None and (d - start).days >= 50 else v) for d, c, v in rows]
+    after = {r.cpcode: r for r in backtest(spark.createDataFrame(moved, schema)).collect()}
+    actual = [v for d, c, v in rows if c == 2 and v is not None and (d - start).days >= 50]
+    naive = 100 + 3 * 49 + 1
+    assert abs(after[2].naive_mae - (sum(actual) / len(actual) + 10**6 - naive)) < 1e-6
+    assert abs(after[2].model_mae - 10**6) <= found[2].model_mae + 1e-6
