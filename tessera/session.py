@@ -7,6 +7,7 @@ streaming state, written outputs) under the folder that the cluster names in
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -81,3 +82,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
     return [str(f.getPath()) for f in found or []]
+
+
+def files_stamp(spark: SparkSession, path: str) -> str:
+    """A short name for the present state of a file or table folder: other files, sizes or
+    times of change give another one."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [f for pattern in (path, path.rstrip("/") + "/*") for f in fs.globStatus(hadoop_path(pattern)) or []]
+    state = sorted(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in found)
+    return hashlib.sha1("\n".join(state).encode()).hexdigest()[:16]
