@@ -55,9 +55,9 @@ def grade_auc(auc: F.Column) -> F.Column:
     )
 
 
-def mixed_feature_pipeline(categorical: list[str], numeric: list[str], estimator) -> Pipeline:
+def mixed_feature_pipeline(categorical: list[str], numeric: list[str], estimator=None) -> Pipeline:
     """Index and one-hot encode strings (unknowns kept as their own level), then
-    assemble them with numeric columns (nulls kept, not rejected)."""
+    assemble them with numeric columns (nulls kept, not rejected); then ``estimator``, if any."""
     indexed = [f"{c}__idx" for c in categorical]
     encoded = [f"{c}__vec" for c in categorical]
     stages = []
@@ -65,7 +65,8 @@ def mixed_feature_pipeline(categorical: list[str], numeric: list[str], estimator
         stages.append(StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep"))
         stages.append(OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep", dropLast=True))
     stages.append(VectorAssembler(inputCols=encoded + numeric, outputCol="features", handleInvalid="keep"))
-    stages.append(estimator)
+    if estimator is not None:
+        stages.append(estimator)
     return Pipeline(stages=stages)
 
 

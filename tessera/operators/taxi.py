@@ -3,16 +3,17 @@
 Features: the string columns are one-hot encoded (unknown values kept as their own
 level), the two datetimes become pickup hour, pickup weekday and trip minutes, and
 numeric columns are used as they are with nulls read as 0 so that every row can be
-scored. Ten trials differ in regularisation; two are fitted at a time from driver
-threads, each a distributed MLlib fit, and all are scored on the same held-out rows.
+scored. Ten trials differ in regularisation. One pass over the training rows adds up the
+products of all pairs of features, from which every trial is solved, and one pass over
+the held-out rows scores them all; only the trial worth publishing becomes a model.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,25 +51,82 @@ def prepare(df: DataFrame) -> DataFrame:
 NUMERIC_INPUTS = [f"{c}__x" for c in NUMERIC + DERIVED]
 
 
-def tune(sample: DataFrame, parallel: int = 2) -> tuple[DataFrame, dict[int, PipelineModel]]:
-    """Fit the ten trials on 80% of the sample and score them on the same 20%."""
-    split = hash_split(prepare(sample), {"train": 0.8, "holdout": 0.2}, seed_text="tip-trials").persist()
-    train = split.where(F.col("split") == "train")
-    holdout = split.where(F.col("split") == "holdout")
+def _trial_rows(sample: DataFrame) -> DataFrame:
+    return hash_split(prepare(sample), {"train": 0.8, "holdout": 0.2}, seed_text="tip-trials")
+
+
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    """The batch's features, its label and a column of ones."""
+    features = batch["features"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+    return np.column_stack([features, batch["label"].to_numpy(zero_copy_only=False), np.ones(batch.num_rows)])
+
+
+def product_sums(rows: DataFrame) -> np.ndarray:
+    """Sums over ``rows`` of the products of every two of: the features, the label, 1.
+
+    Each task sends one row per feature, however many rows it reads, and the driver gets
+    a square matrix as wide as the encoded features (a few hundred to a few thousand)."""
+
+    def add(batches):
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                m = _matrix(batch)
+                total = m.T @ m if total is None else total + m.T @ m
+        if total is not None:
+            yield pa.record_batch([pa.array(range(len(total)), pa.int32()), pa.array(list(total), pa.list_(pa.float64()))], names=["place", "sums"])
+
+    parts = rows.select("features", "label").mapInArrow(add, "place int, sums array<double>")
+    found = parts.groupBy("place").agg(Summarizer.sum(array_to_vector("sums")).alias("sums")).orderBy("place").collect()
+    return np.array([r.sums.toArray() for r in found])
+
+
+def solve_ridge(sums: np.ndarray, reg: float) -> np.ndarray:
+    """Weights per feature and the intercept that minimise half the mean squared error plus
+    ``reg`` / 2 times the squared weights of the features scaled to deviation 1, as MLlib's
+    ``LinearRegression`` does. Constant features get weight 0."""
+    n = sums[-1, -1]
+    mean = sums[-1, :-1] / n
+    spread = sums[:-1, :-1] / n - np.outer(mean, mean)
+    deviation = np.sqrt(np.clip(np.diag(spread), 0, None))
+    used = np.flatnonzero(deviation[:-1] > 1e-9 * np.maximum(1, np.abs(mean[:-1])))
+    weights = np.zeros(len(mean))
+    if deviation[-1] > 0 and len(used):
+        scale = deviation[used]
+        left = spread[np.ix_(used, used)] / np.outer(scale, scale) + np.eye(len(used)) * reg / deviation[-1]
+        weights[used] = np.linalg.lstsq(left, spread[used, -1] / scale, rcond=1e-10)[0] / scale
+    weights[-1] = mean[-1] - weights[:-1] @ mean[:-1]
+    return weights
+
+
+def tune(sample: DataFrame) -> DataFrame:
+    """Error of the ten trials, each solved on 80% of the sample and scored on the other 20%."""
+    split = _trial_rows(sample).withColumn("label", F.col("label").cast("double")).persist()
+    encoder = mixed_feature_pipeline(CATEGORICAL, NUMERIC_INPUTS).fit(split.where(F.col("split") == "train"))
+    rows = encoder.transform(split).select("split", "label", vector_to_array("features").alias("features"))
+    sums = product_sums(rows.where(F.col("split") == "train"))
+    trials = np.column_stack([solve_ridge(sums, reg) for reg in TRIAL_REG])
+
+    def predict(batches):
+        for batch in batches:
+            if batch.num_rows:
+                m = _matrix(batch)
+                predictions = np.delete(m, -2, axis=1) @ trials
+                yield pa.record_batch([batch["label"], pa.array(list(predictions), pa.list_(pa.float64()))], names=["label", "predictions"])
+
+    scored = rows.where(F.col("split") == "holdout").select("features", "label").mapInArrow(predict, "label double, predictions array<double>")
+    metrics = regression_metrics(scored.select("label", F.posexplode("predictions").alias("trial", "prediction")), by=["trial"])
+    found = metrics.select((F.col("trial") + 1).alias("trial_id"), "mean_absolute_error", "mean_squared_error", "r2_score")
+    # Ten rows, brought over before the cached sample goes.
+    result = sample.sparkSession.createDataFrame(found.collect(), found.schema)
+    split.unpersist()
+    return result
 
-    def fit(trial: int) -> tuple[int, PipelineModel]:
-        est = linear_regression(reg=TRIAL_REG[trial - 1])
-        return trial, mixed_feature_pipeline(CATEGORICAL, NUMERIC_INPUTS, est).fit(train)
 
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        models = dict(pool.map(fit, range(1, len(TRIAL_REG) + 1)))
-    scored = None
-    for trial, model in models.items():
-        part = model.transform(holdout).select(F.lit(trial).alias("trial_id"), "label", "prediction")
-        scored = part if scored is None else scored.unionByName(part)
-    metrics = regression_metrics(scored, by=["trial_id"])
-    split.unpersist()
-    return metrics, models
+def fit_trial(sample: DataFrame, trial: int) -> PipelineModel:
+    """The model of one trial (counted from 1), fitted on the rows that the trials learned from."""
+    train = _trial_rows(sample).where(F.col("split") == "train")
+    return mixed_feature_pipeline(CATEGORICAL, NUMERIC_INPUTS, linear_regression(reg=TRIAL_REG[trial - 1])).fit(train)
 
 
 def mark_best(metrics: DataFrame, threshold: float = 0.5) -> DataFrame:

@@ -1,8 +1,10 @@
 """Learning jobs: web-session labels and the return-buyer model, taxi tip regression,
 penguin examples and classifier.
 
-Fitted models are published under ``<work root>/models/<name>/<input key>``; scoring
-and attribution jobs load the published model and only train it when none exists.
+Every fit writes its model into a folder of its own. The versioned table
+``<work root>/models/<name>-<input key>`` names the one in force, so a new model never
+changes files that an earlier result still reads. Scoring and attribution jobs load the
+published model and only train it when none exists.
 """
 
 from __future__ import annotations
@@ -18,16 +20,30 @@ from pyspark.sql import functions as F
 from tessera.operators import features as feat
 from tessera.operators import models, taxi, visits
 from tessera.operators.sampling import hash_split, repeatable_sample
-from tessera.session import path_exists, run_folder, use_utc, work_root
-from tessera.sources.tables import read_table, table_path
+from tessera.session import run_folder, use_utc, work_root
+from tessera.sources.sinks import latest_version, read_latest, write_version
+from tessera.sources.tables import read_table
 
 TRAIN_RANGE = ("20160801", "20170430")
 EVAL_RANGE = ("20170501", "20170630")
 
 
-def _model_home(spark: SparkSession, name: str, root: str) -> str:
-    key = hashlib.sha1(os.path.abspath(table_path(root, "")).encode()).hexdigest()[:16]
-    return os.path.join(work_root(spark), "models", name, key)
+def _model_table(spark: SparkSession, name: str, root: str) -> str:
+    """The table that names the published model of the tables in ``root``."""
+    place = root.rstrip("/") if "://" in root else os.path.abspath(root)
+    return os.path.join(work_root(spark), "models", f"{name}-{hashlib.sha1(place.encode()).hexdigest()[:16]}")
+
+
+def _publish(spark: SparkSession, model: PipelineModel, name: str, root: str) -> None:
+    path, table = os.path.join(run_folder(spark, name), "model"), _model_table(spark, name, root)
+    model.write().save(path)
+    last = latest_version(spark, table)
+    write_version(spark.createDataFrame([(path,)], "path string"), table, 0 if last is None else last + 1)
+
+
+def _published(spark: SparkSession, name: str, root: str) -> PipelineModel | None:
+    table = _model_table(spark, name, root)
+    return None if latest_version(spark, table) is None else PipelineModel.load(read_latest(spark, table).first().path)
 
 
 # ---------------------------------------------------------------------------
@@ -56,12 +72,11 @@ def first_visit_training_set(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _return_buyer_model(spark: SparkSession, root: str, retrain: bool = False) -> PipelineModel:
-    home = os.path.join(_model_home(spark, "return_buyer", root), "model")
-    if not retrain and path_exists(spark, home):
-        return PipelineModel.load(home)
+    if not retrain and (model := _published(spark, "return_buyer", root)):
+        return model
     train = visits.first_visits(_sessions(spark, root), *TRAIN_RANGE)
     model = models.train_logistic(train, ["bounces", "time_on_site"], visits.LABEL)
-    model.write().overwrite().save(home)
+    _publish(spark, model, "return_buyer", root)
     return model
 
 
@@ -96,33 +111,24 @@ def tip_training_sample(spark: SparkSession, root: str) -> DataFrame:
     return repeatable_sample(taxi.training_sample_columns(trips, TIP_DROP), TIP_SAMPLE_ROWS, "tip-sample")
 
 
-def _tune(spark: SparkSession, root: str) -> tuple[DataFrame, str | None]:
-    """Run the trials, keep all metrics, publish the promoted model (if any)."""
-    home = _model_home(spark, "tip", root)
-    metrics, fitted = taxi.tune(tip_training_sample(spark, root))
-    marked = taxi.mark_best(metrics)
-    marked.write.mode("overwrite").parquet(os.path.join(home, "trials"))
-    marked = spark.read.parquet(os.path.join(home, "trials"))
-    promoted = [r.trial_id for r in marked.where("promoted").select("trial_id").collect()]
-    path = None
-    if promoted:
-        path = os.path.join(home, "promoted")
-        fitted[promoted[0]].write().overwrite().save(path)
-    return marked, path
-
-
 def tune_tip_regression(spark: SparkSession, root: str) -> DataFrame:
-    marked, _ = _tune(spark, root)
+    """Run the trials, keep all their metrics, publish the promoted model (if any)."""
+    sample = tip_training_sample(spark, root)
+    trials = os.path.join(run_folder(spark, "tip_trials"), "trials")
+    taxi.mark_best(taxi.tune(sample)).write.parquet(trials)
+    marked = spark.read.parquet(trials)
+    for best in marked.where("promoted").collect():
+        _publish(spark, taxi.fit_trial(sample, best.trial_id), "tip", root)
     return marked
 
 
 def _promoted_tip_model(spark: SparkSession, root: str) -> PipelineModel:
-    path = os.path.join(_model_home(spark, "tip", root), "promoted")
-    if not path_exists(spark, path):
-        _, path = _tune(spark, root)
-        if path is None:
-            raise RuntimeError("no tip model passed the promotion threshold")
-    return PipelineModel.load(path)
+    if (model := _published(spark, "tip", root)) is None:
+        tune_tip_regression(spark, root)
+        model = _published(spark, "tip", root)
+    if model is None:
+        raise RuntimeError("no tip model passed the promotion threshold")
+    return model
 
 
 def tip_feature_attribution(spark: SparkSession, root: str) -> DataFrame:
@@ -164,7 +170,7 @@ def penguin_split(spark: SparkSession, root: str) -> DataFrame:
 def _penguin_stats(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
     split = hash_split(_clean_penguins(spark, root), PENGUIN_SPLITS, seed_text="penguins")
     stats = feat.column_stats(split.where(F.col("split") == "train"), feat.PENGUIN_NUMERIC)
-    path = os.path.join(_model_home(spark, "penguin", root), "column_stats")
+    path = os.path.join(run_folder(spark, "penguin_stats"), "column_stats")
     return feat.save_stats(spark, stats, path), path
 
 
@@ -201,14 +207,15 @@ def train_penguin_classifier(spark: SparkSession, root: str) -> DataFrame:
     test = rows.where(F.col("split") == "test")
     layers = [len(feat.PENGUIN_NUMERIC) + 2, 100, 75, 50, 25, len(feat.SPECIES)]
     model = models.train_mlp(train, "features", "label", layers)
-    home = _model_home(spark, "penguin", root)
-    model.write().overwrite().save(os.path.join(home, "classifier"))
+    home = run_folder(spark, "penguin_classifier")
+    model.write().save(os.path.join(home, "classifier"))
+    stats.write.parquet(os.path.join(home, "column_stats"))
     spark.createDataFrame(
         [("island", v, i) for i, v in enumerate(feat.ISLANDS)]
         + [("sex", v, i) for i, v in enumerate(feat.SEXES)]
         + [("species", v, i) for i, v in enumerate(feat.SPECIES)],
         "vocabulary string, value string, code int",
-    ).write.mode("overwrite").parquet(os.path.join(home, "vocabularies"))
+    ).write.parquet(os.path.join(home, "vocabularies"))
     scored = model.transform(test).withColumn("__p", vector_to_array("probability"))
     predicted = scored.select(models.argmax_class(F.col("__p")).alias("predicted"), F.col("label").cast("int").alias("truth"))
     return models.argmax_accuracy(predicted, "predicted", "truth")
