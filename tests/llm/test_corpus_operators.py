@@ -294,6 +294,29 @@ def test_mixing_reaches_its_targets(spark):
     assert abs((plan.tokens * plan.sampled).sum() / plan.tokens.sum() - mixing.BUDGET) < 0.05
 
 
+def test_mixing_shares_out_what_small_sources_lack(spark):
+    """500 sources of a few tokens are taken whole; the rest still meet one total."""
+    cells = spark.range(2000).selectExpr(
+        "if(id < 500, concat('small', id), concat('big', id % 3)) source", "concat('l', id % 4) lang", "if(id % 7 = 0, null, 't') topic", "if(id < 500, 10L, 60L) tokens"
+    ).groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("tokens"))
+    fitted = mixing.rake(cells, {name: mixing.flattened_targets(cells, name) for name in mixing.DIMENSIONS}).toPandas()
+    assert fitted.deviation.max() <= mixing.TOLERANCE and fitted.probability.between(0, 1).all()
+    kept = fitted.tokens * fitted.probability
+    assert abs(kept.sum() / fitted.tokens.sum() - mixing.BUDGET) < 0.01
+    small = fitted.source.str.startswith("small")
+    assert kept[small].sum() > 0.98 * fitted.tokens[small].sum()
+    big = kept[~small].groupby(fitted.source).sum()
+    assert big.max() / big.min() < 1.03
+
+
+def test_attainable_targets(spark):
+    cells = spark.createDataFrame([("a", 10), ("b", 100), (None, 1000), ("d", 0), ("e", 50)], "source string, tokens long")
+    target = spark.createDataFrame([("a", 0.4), ("b", 0.2), (None, 0.2), ("d", 0.1), ("gone", 0.1)], "source string, share double")
+    found = {r.value: r.want for r in mixing.attainable_tokens(cells, target, "source", 500).collect()}
+    assert found == pytest.approx({"a": 10, "b": 100, None: 390, "d": 0})
+    assert {r.value: r.want for r in mixing.attainable_tokens(cells, target, "source", 10**6).collect()} == {"a": 10, "b": 100, None: 1000, "d": 0}
+
+
 def test_revisits_resolve_to_the_latest_earlier_response(spark):
     t = lambda hours: dt.datetime(2024, 5, 1) + dt.timedelta(hours=hours)
     captures = [
