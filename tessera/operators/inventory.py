@@ -38,9 +38,8 @@ def descendants(assets: DataFrame, root_type: str = "Organization") -> DataFrame
     folder table with itself, checkpointed to cut lineage. Folders on a cycle keep
     pointing at folders; the round cap (log2 of the folder count, plus one) stops them.
     """
-    nodes = distinct_assets(assets).select("asset_id", "parent_id", "asset_type", "state").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    hierarchy = assets.where(F.col("asset_type").isin("Folder", "Project", root_type))
+    nodes = distinct_assets(hierarchy).select("asset_id", "parent_id", "asset_type", "state").persist(StorageLevel.MEMORY_AND_DISK)
     folders = nodes.where(F.col("asset_type") == "Folder").select(
         F.col("asset_id").alias("node"), F.col("parent_id").alias("up"), F.lit(1).alias("hops")
     )
@@ -93,7 +92,7 @@ def certificate_report(assets: DataFrame, projects: DataFrame, ignore: list[str]
 
 def transfer_manifest(assets: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """(url, size_bytes) of every non-empty storage object."""
-    objects = distinct_assets(assets).where((F.col("asset_type") == "StorageObject") & (F.col("size_bytes") > 0))
+    objects = distinct_assets(assets.where((F.col("asset_type") == "StorageObject") & (F.col("size_bytes") > 0)))
     return objects.select(F.concat(F.lit(base_url), F.col("display_name")).alias("url"), "size_bytes")
 
 

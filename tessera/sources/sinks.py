@@ -52,11 +52,12 @@ def write_table(
     """Write ``df`` to the Parquet table at ``path``.
 
     ``mode`` is ``append`` or ``overwrite`` (truncate then write); ``create`` is
-    ``if_needed`` or ``never`` (fail when the table is absent). A declared ``schema``
-    is enforced by name before writing.
+    ``if_needed`` or ``never`` (fail when the table is absent). A table whose last write was
+    cut short is still there, so that write can be repeated. A declared ``schema`` is
+    enforced by name before writing.
     """
     spark = df.sparkSession
-    if create == "never" and not table_exists(spark, path):
+    if create == "never" and not path_exists(spark, path):
         raise FileNotFoundError(f"table {path} does not exist and create='never'")
     if schema is not None:
         df = conform(df, schema)
