@@ -75,6 +75,52 @@ def descendants(assets: DataFrame, root_type: str = "Organization") -> DataFrame
     return result
 
 
+#: Counted columns of a usage report, and the asset type that each counts.
+USAGE_TYPES = {"projects": "Project", "certificates": "SslCertificate", "instances": "Instance", "objects": "StorageObject"}
+
+
+def _pairs_above(parents: DataFrame) -> DataFrame:
+    """(node, above) for every node and everything above it, from (node, up) rows.
+
+    Each round doubles how far the pairs and the jumps reach, so the number of rounds is
+    the logarithm of the depth. Loops end with the round that covers all nodes.
+    """
+    jumps = parents.checkpoint()
+    pairs = jumps.withColumnRenamed("up", "above")
+    for _ in range(math.ceil(math.log2(max(jumps.count(), 1))) + 1):
+        if jumps.isEmpty():
+            break
+        farther = jumps.join(pairs.select(F.col("node").alias("up"), "above"), "up").select("node", "above")
+        pairs = pairs.union(farther).distinct().checkpoint()
+        jumps = jumps.join(jumps.select(F.col("node").alias("up"), F.col("up").alias("next")), "up").select("node", F.col("next").alias("up")).checkpoint()
+    return pairs
+
+
+def usage_below(assets: DataFrame) -> DataFrame:
+    """Per organization, folder and project: counts of the assets below it, at any depth, and their bytes.
+
+    Assets of every type and state lead on to what is below them. On a loop of parents
+    each asset counts once and none is below itself. Only assets that have children are
+    paired with what is above them; all others are first summed up by their parent.
+    """
+    rows = distinct_assets(assets.select("asset_id", "parent_id", "asset_type", "size_bytes"))
+    is_type = lambda kind: F.col("asset_type") == kind
+    own = {name: is_type(kind).cast("bigint") for name, kind in USAGE_TYPES.items()}
+    own["storage_bytes"] = F.when(is_type("StorageObject"), F.coalesce("size_bytes", F.lit(0))).otherwise(0).cast("bigint")
+    counted = rows.select("asset_id", "parent_id", "asset_type", *(c.alias(name) for name, c in own.items())).checkpoint()
+    sums = [F.sum(name).alias(name) for name in own]
+    nodes = counted.join(counted.select(F.col("parent_id").alias("asset_id")).distinct(), "asset_id", "left_semi")
+    leaves = counted.join(nodes.select("asset_id"), "asset_id", "left_anti")
+    direct = leaves.where(F.col("parent_id").isNotNull()).groupBy(F.col("parent_id").alias("node")).agg(*sums).checkpoint()
+    known = nodes.select(F.col("asset_id").alias("parent_id"))
+    above = _pairs_above(nodes.join(known, "parent_id", "left_semi").select(F.col("asset_id").alias("node"), F.col("parent_id").alias("up")))
+    inside = nodes.select(F.col("asset_id").alias("node"), *own).union(direct).groupBy("node").agg(*sums)
+    held = above.where("node != above").join(inside, "node").drop("node").withColumnRenamed("above", "asset_id")
+    totals = held.union(direct.withColumnRenamed("node", "asset_id")).groupBy("asset_id").agg(*sums)
+    reported = counted.where(F.col("asset_type").isin("Organization", "Folder", "Project")).select("asset_id", "asset_type")
+    return reported.join(totals, "asset_id", "left").fillna(0, list(own))
+
+
 def certificate_report(assets: DataFrame, projects: DataFrame, ignore: list[str] | None = None) -> DataFrame:
     """SSL certificates whose parent is one of ``projects`` (minus ``ignore``)."""
     kept = projects.select("project_id").distinct()

@@ -160,3 +160,47 @@ class Star:
 def star_join(fact: DataFrame, dims: DataFrame, attributes: list[str], columns: tuple[str, ...] = ()) -> DataFrame:
     """Functional form of :meth:`Star.view`."""
     return Star(fact, dims).view(attributes, columns)
+
+
+#: Every key column of the fact and its dimension.
+AUDITED_KEYS = {"transaction_date_key": "date", **DIMENSION_OF_KEY}
+
+
+def _keys(fact: DataFrame) -> DataFrame:
+    """(transaction_id, dimension, key): each transaction's keys as text, copies left out."""
+    each = F.array(*(F.struct(F.lit(dim).alias("dimension"), F.col(c).cast("string").alias("key")) for c, dim in AUDITED_KEYS.items()))
+    return fact.select("transaction_id", *AUDITED_KEYS).distinct().select("transaction_id", F.inline(each))
+
+
+def key_usage(fact: DataFrame, dims: DataFrame) -> DataFrame:
+    """(dimension, key, transactions, member) for every key in use and every dimension member.
+
+    ``transactions`` is null for members that no transaction refers to, ``member`` for
+    keys that lead nowhere. Hot keys are counted before the shuffle.
+    """
+    used = _keys(fact).groupBy("dimension", "key").agg(F.count("*").alias("transactions"))
+    members = dims.select("dimension", F.col("dim_key").alias("key")).distinct().withColumn("member", F.lit(True))
+    return used.join(members, ["dimension", "key"], "full")
+
+
+def audit_keys(usage: DataFrame) -> DataFrame:
+    """One row per key column of the fact, from :func:`key_usage`."""
+    count = F.col("transactions")
+    unknown = F.col("key").isNotNull() & F.col("member").isNull()
+    found = usage.groupBy("dimension").agg(
+        F.sum(count).alias("transactions"),
+        F.sum(F.when(F.col("key").isNull(), count)).alias("null_keys"),
+        F.sum(F.when(unknown, count)).alias("unknown_keys"),
+        F.count_if(unknown).alias("distinct_unknown"),
+        F.count_if(count.isNull()).alias("unused_members"),
+    )
+    columns = usage.sparkSession.createDataFrame(list(AUDITED_KEYS.items()), "key_column string, dimension string")
+    return columns.join(found, "dimension", "left").fillna(0).select("key_column", "dimension", *found.columns[1:])
+
+
+def transactions_with_unknown_keys(fact: DataFrame, usage: DataFrame) -> DataFrame:
+    """Each transaction with a key that leads nowhere, once, and those key columns (``unknown_keys``)."""
+    unknown = usage.where("key IS NOT NULL AND member IS NULL").select("dimension", "key")
+    column_of = F.create_map(*(F.lit(x) for c, dim in AUDITED_KEYS.items() for x in (dim, c)))
+    failed = _keys(fact).join(unknown, ["dimension", "key"]).groupBy("transaction_id").agg(F.array_sort(F.collect_list(column_of[F.col("dimension")])).alias("unknown_keys"))
+    return fact.distinct().join(failed, "transaction_id")

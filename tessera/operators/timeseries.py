@@ -384,3 +384,34 @@ def backtest(daily: DataFrame, test_days: int = 30, confidence: float = 0.9, val
         F.avg(F.abs(F.col("actual") - F.col("naive"))).alias("naive_mae"),
         F.avg(inside.cast("double")).alias("coverage"),
     )
+
+
+#: Steps that a series may have, longest first, in seconds.
+STEPS = {"week": 604_800, "day": 86_400, "hour": 3_600}
+
+
+def regularize_by_gaps(series: DataFrame) -> DataFrame:
+    """Series (series_id, ts, value) on regular grids, each by the step that its own gaps show.
+
+    The step is the longest of week, day and hour of which every gap between neighbouring
+    known times is a whole multiple. Missing times between two known ones lie on the
+    straight line between them and are marked ``filled``. A series with one known time,
+    or with gaps that no step fits, has a null step and keeps its known rows only. A time
+    may occur once in a series; null values are unknown.
+    """
+    order = Window.partitionBy("series_id").orderBy("ts")
+    whole = Window.partitionBy("series_id")
+    known = series.where("ts IS NOT NULL AND value IS NOT NULL").withColumn("value", F.col("value").cast("double"))
+    ahead = known.withColumn("next", F.lead("value").over(order)).withColumn("gap", F.unix_micros(F.lead("ts").over(order)) - F.unix_micros("ts"))
+    fits = [F.when(F.min(F.col("gap") % (seconds * 1_000_000) == 0).over(whole), F.struct(F.lit(name).alias("name"), F.lit(seconds * 1_000_000).cast("bigint").alias("micros"))) for name, seconds in STEPS.items()]
+    stepped = ahead.withColumn("step", F.coalesce(*fits))
+    steps = F.coalesce(F.call_function("div", F.col("gap"), F.col("step.micros")), F.lit(1))
+    at = stepped.withColumn("steps", steps).withColumn("i", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("steps") - 1)))
+    line = F.col("value") + (F.col("next") - F.col("value")) * F.col("i") / F.col("steps")
+    return at.select(
+        "series_id",
+        F.col("step.name").alias("step"),
+        F.when(F.col("i") == 0, F.col("ts")).otherwise(F.timestamp_micros(F.unix_micros("ts") + F.col("i") * F.col("step.micros"))).alias("ts"),
+        F.when(F.col("i") == 0, F.col("value")).otherwise(line).alias("value"),
+        (F.col("i") > 0).alias("filled"),
+    )

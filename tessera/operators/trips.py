@@ -8,7 +8,7 @@ tokens, parse times, then route each line to the table or to the rejects by one
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.barrier import evaluate_once
@@ -74,3 +74,21 @@ def split_trips(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, Da
     keep = [c for c in lines.columns if c != line_col]
     bad = recs.where(F.size("errors") > 0).select(*keep, "line", F.concat_ws("; ", "errors").alias("reason"))
     return good, bad
+
+
+def station_surplus(trips: DataFrame) -> DataFrame:
+    """Departures and arrivals per station and date, and the bikes gained since its first date.
+
+    Repeated trips count once. A half of a trip without its station or time is left out.
+    The running sum is over a station's dates, never over its trips.
+    """
+    half = lambda end, leaves: F.struct(
+        F.col(f"{end}_Station_Id").alias("station_id"),
+        F.to_date(f"{end}_Time").alias("day"),
+        F.lit(leaves).alias("departures"),
+        F.lit(1 - leaves).alias("arrivals"),
+    )
+    halves = trips.distinct().select(F.inline(F.array(half("Start", 1), half("End", 0)))).where("station_id IS NOT NULL AND day IS NOT NULL")
+    days = halves.groupBy("station_id", "day").agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+    so_far = Window.partitionBy("station_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.withColumn("surplus", F.sum(F.col("arrivals") - F.col("departures")).over(so_far))

@@ -9,7 +9,7 @@ session) to the per-visitor label.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 VISITOR = "fullVisitorId"
@@ -47,3 +47,28 @@ def first_visits(sessions: DataFrame, start: str, end: str, keep_id: bool = Fals
     joined = firsts.join(return_buyer_label(sessions), VISITOR, "inner")
     cols = [VISITOR] if keep_id else []
     return joined.select(*cols, "bounces", "time_on_site", LABEL)
+
+
+def source_credit(sessions: DataFrame) -> DataFrame:
+    """Sessions and revenue per traffic source: of the buying visit, and shared along the path to it.
+
+    A purchase's path is the visitor's sessions since their previous purchase. To find
+    the purchase a session leads to, its own day is searched first and then the first
+    purchases of later days, so that a visitor with very many sessions is spread by day.
+    """
+    bought = F.when(F.col("totals.transactions") > 0, F.coalesce("totals.transactionRevenue", F.lit(0)))
+    source = [F.col("trafficSource.source").alias("source"), F.col("trafficSource.medium").alias("medium")]
+    visits = sessions.distinct().groupBy(VISITOR, F.col("visitStartTime").alias("at"), *source).agg(F.count("*").alias("sessions"), F.sum(bought).alias("revenue"))
+    visits = visits.withColumn("day", F.floor(F.col("at") / 86400)).withColumn("purchase", F.when(F.col("revenue").isNotNull(), F.col("at")))
+    from_here = Window.partitionBy(VISITOR, "day").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    later_days = Window.partitionBy(VISITOR).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = visits.groupBy(VISITOR, "day").agg(F.min("purchase").alias("first")).select(VISITOR, "day", F.min("first").over(later_days).alias("later"))
+    led = visits.withColumn("today", F.min("purchase").over(from_here)).join(days, [VISITOR, "day"]).withColumn("path", F.coalesce("today", "later"))
+    steps = led.groupBy(VISITOR, "path", "source", "medium").agg(F.sum("sessions").alias("sessions"), F.sum("revenue").alias("revenue"))
+    path = Window.partitionBy(VISITOR, "path")
+    share = F.when(F.col("path").isNotNull(), F.sum("revenue").over(path) * F.col("sessions") / F.sum("sessions").over(path))
+    return steps.withColumn("credit", share).groupBy("source", "medium").agg(
+        F.sum("sessions").alias("sessions"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).alias("last_revenue"),
+        F.coalesce(F.sum("credit"), F.lit(0.0)).alias("credited_revenue"),
+    )

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import finance as fin
-from tessera.operators.star import Star
+from tessera.operators.star import Star, audit_keys, key_usage, transactions_with_unknown_keys
 from tessera.session import run_folder, use_utc
 from tessera.sources.sinks import write_table
 from tessera.sources.tables import table_path
@@ -26,6 +26,17 @@ def finance_star_view(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def finance_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Check every key of the fact against its dimension; transactions whose keys lead nowhere
+    are written to the table ``unknown_keys`` of the run folder."""
+    star = load_star(spark, root)
+    run = run_folder(spark, "finance_key_audit")
+    write_table(key_usage(star.fact, star.dims), os.path.join(run, "key_usage"))
+    usage = spark.read.schema("dimension string, key string, transactions bigint, member boolean").parquet(os.path.join(run, "key_usage"))
+    write_table(transactions_with_unknown_keys(star.fact, usage), os.path.join(run, "unknown_keys"))
+    return audit_keys(usage)
+
+
 def segment_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     return fin.segment_monthly_revenue(load_star(spark, root))
 

@@ -7,7 +7,7 @@ tests run both and compare.
 
 from __future__ import annotations
 
-from tessera.operators.star import ATTRIBUTES, DIMENSION_OF_KEY
+from tessera.operators.star import ATTRIBUTES, AUDITED_KEYS, DIMENSION_OF_KEY
 
 
 def _star(attributes: list[str]) -> str:
@@ -223,8 +223,21 @@ SELECT transaction_id, transaction_date, amount, segment, product_category, bran
   fraud_status, payment_mode, loan_type, hour FROM star
 """
 
+def _key_audit(column: str, dimension: str) -> str:
+    """The audit row of one key column."""
+    return f"""
+SELECT '{column}' AS key_column, '{dimension}' AS dimension, count(*) AS transactions, count(*) FILTER (key IS NULL) AS null_keys,
+  count(*) FILTER (key IS NOT NULL AND member IS NULL) AS unknown_keys, count(DISTINCT key) FILTER (member IS NULL) AS distinct_unknown,
+  (SELECT count(DISTINCT dim_key) FROM fin_dims WHERE dimension = '{dimension}') - count(DISTINCT member) AS unused_members
+FROM (SELECT DISTINCT transaction_id, CAST({column} AS VARCHAR) AS key FROM fin_transactions)
+LEFT JOIN (SELECT DISTINCT dim_key AS member FROM fin_dims WHERE dimension = '{dimension}') ON member = key"""
+
+
+FINANCE_KEY_AUDIT_SQL = "UNION ALL".join(_key_audit(c, d) + "\n" for c, d in AUDITED_KEYS.items())
+
 # Query name -> reference SQL.
 FINANCE_REFERENCE_SQL = {
+    "finance_key_audit": FINANCE_KEY_AUDIT_SQL,
     "finance_star_view": FINANCE_STAR_VIEW_SQL,
     "segment_monthly_revenue": SEGMENT_MONTHLY_REVENUE_SQL,
     "segment_category_value": SEGMENT_CATEGORY_VALUE_SQL,

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import inventory as inv
-from tessera.session import run_folder, use_utc, work_root
+from tessera.session import run_folder, stream_folder, use_utc, work_root
 from tessera.sources.bus import bus_stream, utf8_text
 from tessera.sources.tables import read_table, table_path
 from tessera.streaming.jobs import read_batches, run_until_caught_up, write_batch_folder
@@ -56,7 +56,7 @@ def transfer_manifest(spark: SparkSession, root: str, base_url: str = inv.DEFAUL
 def enrich_preemption_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Stream alerts from the bus and join each to the static instance inventory."""
     use_utc(spark)
-    run = run_folder(spark, "enrich_preemption_alerts")
+    run = stream_folder(spark, "enrich_preemption_alerts", table_path(root, "bus_records"))
     alerts = bus_stream(spark, table_path(root, "bus_records"), "preemption-alerts").select(utf8_text("value").alias("text"))
     enriched = inv.enrich_alerts(inv.parse_alerts(alerts), _assets(spark, root))
     table = os.path.join(run, "enriched_alerts")
@@ -65,6 +65,12 @@ def enrich_preemption_alerts(spark: SparkSession, root: str) -> DataFrame:
     return read_batches(spark, table, schema)
 
 
+def folder_usage_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """What every organization, folder and project holds at any depth."""
+    work_root(spark)
+    return inv.usage_below(_assets(spark, root))
+
+
 def table_inventory(spark: SparkSession, root: str, dataset: str = "raw") -> DataFrame:
     """Register the raw tables as one dataset, then list (dataset, table, rows, bytes)."""
     use_utc(spark)
@@ -122,7 +128,24 @@ FROM p LEFT JOIN (SELECT * FROM a WHERE asset_type = 'Instance') i
   ON i.asset_id = p.instance_id AND i.parent_id = p.project_id AND i.zone = p.zone
 """
 
+FOLDER_USAGE_SQL = """
+WITH RECURSIVE a AS (SELECT DISTINCT ON (asset_id) * FROM cloud_assets),
+edges AS (SELECT c.asset_id, p.asset_id AS above FROM a c JOIN a p ON c.parent_id = p.asset_id),
+below(asset_id, above) AS (
+  SELECT asset_id, above FROM edges
+  UNION
+  SELECT b.asset_id, e.above FROM below b JOIN edges e ON e.asset_id = b.above)
+SELECT f.asset_id, f.asset_type, count(*) FILTER (x.asset_type = 'Project') AS projects,
+  count(*) FILTER (x.asset_type = 'SslCertificate') AS certificates, count(*) FILTER (x.asset_type = 'Instance') AS instances,
+  count(*) FILTER (x.asset_type = 'StorageObject') AS objects,
+  CAST(coalesce(sum(x.size_bytes) FILTER (x.asset_type = 'StorageObject'), 0) AS BIGINT) AS storage_bytes
+FROM a f LEFT JOIN below b ON b.above = f.asset_id AND b.asset_id <> f.asset_id LEFT JOIN a x ON x.asset_id = b.asset_id
+WHERE f.asset_type IN ('Organization', 'Folder', 'Project')
+GROUP BY f.asset_id, f.asset_type
+"""
+
 INVENTORY_REFERENCE_SQL = {
+    "folder_usage_rollup": FOLDER_USAGE_SQL,
     "enrich_preemption_alerts": ENRICHED_ALERTS_SQL,
     "project_descendants": PROJECT_DESCENDANTS_SQL,
     "transfer_manifest": TRANSFER_MANIFEST_SQL,

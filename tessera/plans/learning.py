@@ -59,6 +59,12 @@ def conversion_rate(spark: SparkSession, root: str) -> DataFrame:
     return visits.conversion_rate(_sessions(spark, root))
 
 
+def purchase_source_credit(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per traffic source: of the buying visit, and shared along the path to it."""
+    use_utc(spark)
+    return visits.source_credit(read_table(spark, root, "web_sessions"))
+
+
 def return_buyer_label(spark: SparkSession, root: str) -> DataFrame:
     return visits.return_buyer_label(_sessions(spark, root))
 
@@ -257,7 +263,25 @@ WHERE species IS NOT NULL AND species NOT IN ('NA', '.') AND island IS NOT NULL
   AND culmen_length_mm IS NOT NULL AND culmen_depth_mm IS NOT NULL AND flipper_length_mm IS NOT NULL AND body_mass_g IS NOT NULL
 """
 
+PURCHASE_SOURCE_CREDIT_SQL = """
+WITH visits AS (
+  SELECT fullVisitorId AS visitor, visitStartTime AS seen, trafficSource.source AS source, trafficSource.medium AS medium,
+    CASE WHEN totals.transactions > 0 THEN coalesce(totals.transactionRevenue, 0) END AS revenue
+  FROM (SELECT DISTINCT * FROM web_sessions)),
+purchases AS (SELECT visitor, seen AS path, sum(revenue) AS paid FROM visits WHERE revenue IS NOT NULL GROUP BY ALL),
+led AS (
+  SELECT v.visitor, v.seen, v.source, v.medium, v.revenue, min(p.path) AS path
+  FROM (SELECT *, row_number() OVER () AS n FROM visits) v LEFT JOIN purchases p ON p.visitor = v.visitor AND p.path >= v.seen
+  GROUP BY v.n, v.visitor, v.seen, v.source, v.medium, v.revenue),
+lengths AS (SELECT visitor, path, count(*) AS steps FROM led WHERE path IS NOT NULL GROUP BY ALL)
+SELECT source, medium, count(*) AS sessions, CAST(coalesce(sum(revenue), 0) AS BIGINT) AS last_revenue,
+  CAST(coalesce(sum(paid / steps), 0) AS DOUBLE) AS credited_revenue
+FROM led LEFT JOIN lengths USING (visitor, path) LEFT JOIN purchases USING (visitor, path)
+GROUP BY source, medium
+"""
+
 LEARNING_REFERENCE_SQL = {
+    "purchase_source_credit": PURCHASE_SOURCE_CREDIT_SQL,
     "conversion_rate": CONVERSION_RATE_SQL,
     "return_buyer_label": RETURN_BUYER_LABEL_SQL,
     "return_buyer_label_distribution": RETURN_BUYER_LABEL_DISTRIBUTION_SQL,

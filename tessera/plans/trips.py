@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.trips import TRIP_SCHEMA, split_trips
+from tessera.operators.trips import TRIP_SCHEMA, split_trips, station_surplus
 from tessera.session import matching_paths, run_folder, use_utc
 from tessera.sources.sinks import latest_version, version_path, write_table, write_version
 from tessera.sources.tables import read_table
@@ -25,6 +25,13 @@ def bike_trips_to_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(TRIP_SCHEMA).parquet(table)
 
 
+def station_bike_surplus(spark: SparkSession, root: str) -> DataFrame:
+    """Daily departures, arrivals and running surplus of every station, from the raw lines."""
+    use_utc(spark)
+    good, _ = split_trips(read_table(spark, root, "trip_lines"))
+    return station_surplus(good)
+
+
 def _move_all(spark: SparkSession, src: str, dst: str, pattern: str) -> None:
     """Rename every file of ``src`` matching ``pattern`` into ``dst``, a metadata move on
     the cluster's file system. A name that is taken there gets a suffix."""
@@ -106,4 +113,16 @@ WHERE n >= 10
   AND (f[9] IS NULL OR Bike_Id IS NOT NULL)
 """
 
-TRIPS_REFERENCE_SQL = {"bike_trips_to_table": BIKE_TRIPS_SQL}
+STATION_SURPLUS_SQL = f"""
+WITH t AS (SELECT DISTINCT * FROM ({BIKE_TRIPS_SQL})),
+halves AS (
+  SELECT Start_Station_Id AS station_id, CAST(Start_Time AS DATE) AS day, 1 AS departed, 0 AS arrived FROM t
+  UNION ALL
+  SELECT End_Station_Id, CAST(End_Time AS DATE), 0, 1 FROM t),
+days AS (
+  SELECT station_id, day, CAST(sum(departed) AS BIGINT) AS departures, CAST(sum(arrived) AS BIGINT) AS arrivals
+  FROM halves WHERE station_id IS NOT NULL AND day IS NOT NULL GROUP BY station_id, day)
+SELECT *, CAST(sum(arrivals - departures) OVER (PARTITION BY station_id ORDER BY day) AS BIGINT) AS surplus FROM days
+"""
+
+TRIPS_REFERENCE_SQL = {"bike_trips_to_table": BIKE_TRIPS_SQL, "station_bike_surplus": STATION_SURPLUS_SQL}

@@ -92,3 +92,17 @@ def files_stamp(spark: SparkSession, path: str) -> str:
     found = [f for pattern in (path, path.rstrip("/") + "/*") for f in fs.globStatus(hadoop_path(pattern)) or []]
     state = sorted(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in found)
     return hashlib.sha1("\n".join(state).encode()).hexdigest()[:16]
+
+
+def stream_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The lasting folder of a job's stream over ``source``: its checkpoint and its tables.
+
+    A later call finds what earlier ones have read and only adds what is new. A folder is
+    one source for good, as files are added to it; a single file is a new source whenever
+    it changes.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    state = files_stamp(spark, source) if fs.exists(path) and fs.getFileStatus(path).isFile() else ""
+    name = hashlib.sha1(f"{fs.makeQualified(path)} {state}".encode()).hexdigest()[:16]
+    return os.path.join(work_root(spark), "streams", f"{job}-{name}")
