@@ -4,6 +4,11 @@ A text's terms are its distinct lower-case words and their first letters, so tha
 inflected and compound forms share evidence. The machine adds a weight per term and the
 inner product of two learned vectors per pair of terms; the pairs catch combinations,
 such as an insult beside the mention of a group, whose parts alone are harmless.
+
+Terms enter the machine in passes. The first takes those that stand in too many toxic documents. Each later
+one looks at the toxic documents that the machine still misses and takes the terms that
+set these apart from clean documents: both words of a toxic pair stand in all of them,
+however harmless each is in the rest.
 """
 
 from __future__ import annotations
@@ -22,10 +27,11 @@ from tessera.llm.tables import read_table, written
 
 #: At most so many labelled rows are learned from: those with the lowest hashed ids.
 MAX_LABELS = 20_000
-#: Terms fall into so many hash buckets, of which those most tied to the label are used.
+#: Terms fall into so many hash buckets.
 BUCKETS = 2**20
-MAX_TERMS = 1_000
-#: Least chi-square statistic (one degree of freedom) and document count of a used term.
+#: At most so many passes add terms.
+PASSES = 3
+#: Least chi-square statistic (one degree of freedom) and number of toxic documents of a used term.
 MIN_CHI_SQUARE = 20.0
 MIN_DOCUMENTS = 3
 PREFIXES = (3, 4, 5, 6, 8)
@@ -89,8 +95,11 @@ def train(rows: list[list[int]], labels: np.ndarray, copies: np.ndarray, buckets
     return FactorizationMachine(buckets, float(values[size, 0]), values[:size, 0], values[:size, 1:])
 
 
-def _telling_buckets(labelled: DataFrame) -> dict[int, int]:
-    """The buckets most tied to the label by chi-square, numbered from 0."""
+def _telling_buckets(labelled: DataFrame) -> list[int]:
+    """The buckets that stand in more toxic rows than chance explains, by chi-square.
+
+    Those that mark clean rows are left out: a long harmless text must not outvote an insult in it.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,8 +115,8 @@ def _telling_buckets(labelled: DataFrame) -> dict[int, int]:
     seen = labelled.mapInArrow(count, "bucket long, docs long, toxic long").groupBy("bucket").agg(F.sum("docs").cast("double").alias("docs"), F.sum("toxic").cast("double").alias("toxic"))
     spread = F.col("docs") * (n - F.col("docs")) * p * (n - p)
     strength = F.when(spread > 0, n * F.pow(n * F.col("toxic") - p * F.col("docs"), 2) / spread).otherwise(0.0)
-    best = seen.withColumn("strength", strength).where((F.col("docs") >= MIN_DOCUMENTS) & (F.col("strength") >= MIN_CHI_SQUARE))
-    return {r["bucket"]: i for i, r in enumerate(best.orderBy(F.desc("strength"), "bucket").limit(MAX_TERMS).collect())}
+    best = seen.where((F.col("toxic") >= MIN_DOCUMENTS) & (n * F.col("toxic") > p * F.col("docs")) & (strength >= MIN_CHI_SQUARE))
+    return sorted(r["bucket"] for r in best.select("bucket").collect())
 
 
 def _indexer(buckets: dict[int, int]):
@@ -136,7 +145,31 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """
     chosen = written(labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("label")).orderBy(F.xxhash64(id_col), "label").limit(max_labels), "labels")
     labelled = written(docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col).select("text", "label"), "labelled")
-    buckets = _telling_buckets(labelled)
+    buckets = {b: i for i, b in enumerate(_telling_buckets(labelled))}
+    model = _trained(labelled, buckets)
+    for _ in range(PASSES - 1):
+        found = set(_telling_buckets(_without_found(labelled, model))) - set(buckets)
+        if not found:
+            break
+        buckets = {b: i for i, b in enumerate([*buckets, *sorted(found)])}
+        model = _trained(labelled, buckets)
+    return model
+
+
+def _without_found(labelled: DataFrame, model: FactorizationMachine) -> DataFrame:
+    """The clean rows, and the toxic ones that the model misses."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexes = _indexer(model.buckets)
+        for batch in batches:
+            missed = model.predict([indexes(t.as_py()) for t in batch["text"]]) < TOXIC_FROM
+            yield batch.filter(pa.array(missed | (batch["label"].to_numpy() == 0)))
+
+    return labelled.mapInArrow(run, labelled.schema)
+
+
+def _trained(labelled: DataFrame, buckets: dict[int, int]) -> FactorizationMachine:
+    """The machine over these buckets; rows with the same terms and label are sent to the driver once."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         indexes = _indexer(buckets)

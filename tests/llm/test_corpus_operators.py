@@ -282,6 +282,19 @@ def test_toxicity_learns_a_pair_of_harmless_words(spark):
     assert {round(x.score, 3) for x in toxicity.score_toxicity(df.limit(3), empty).collect()} == {0.5}
 
 
+def test_toxicity_learns_a_pair_of_rare_words_that_are_neutral_alone(spark):
+    r = random.Random(5)
+    other = lambda: " ".join(f"{r.choice('bcdfgklmnprstvz')}{r.choice('aeiou')}{r.choice('bcdfgklmnprstvz')}{r.choice('aeiou')}" for _ in range(12))
+    # Made up: "jerk" is always toxic; "quux" and "wyvern" only together, so each is toxic as often as any word.
+    rows = [(f"jerk {other()}", 1) for _ in range(190)] + [(f"quux {other()} wyvern", 1) for _ in range(8)]
+    rows += [(f"{w} {other()}", 0) for w in ("quux", "wyvern") for _ in range(70)] + [(other(), 0) for _ in range(1600)]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(rows)], "doc_id long, toxic int")
+    new = [f"wyvern {other()} quux", f"jerk {other()}", f"quux {other()}", f"wyvern {other()}", other()]
+    scores = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(new)), "doc_id long, text string"), toxicity.fit_toxicity(docs, labels))
+    assert [s >= toxicity.TOXIC_FROM for _, s in sorted(scores.collect())] == [True, True, False, False, False]
+
+
 def test_mixing_reaches_its_targets(spark):
     docs = spark.range(4000).selectExpr("id doc_id", "if(id % 3 = 0, 'b', 'a') source", "if(id % 5 = 0, null, 'en') lang", "if(id % 7 = 0, 'see https://x.example now ok', 'four words are here') text")
     plan = mixing.sampling_plan(docs).toPandas()
