@@ -25,7 +25,9 @@ TABLES = 20
 DEPTH = 10
 WIDTH = 2.0
 #: A larger bucket is split into blocks of about this many vectors, compared pair by pair of blocks.
-BLOCK_ROWS = 512
+BLOCK_ROWS = 4_096
+#: Rows of a block that are compared with all of another at a time.
+SLICE_ROWS = 256
 #: About so many rows are compared in one call of the kernel.
 CALL_ROWS = 20_000
 _SEED = 7
@@ -46,28 +48,41 @@ def bucket_codes(units: np.ndarray, tables: int, depth: int, width: float) -> np
     return (steps * mixers).reshape(-1, tables, depth).sum(axis=2)
 
 
+def _joined(root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``root`` (the least row of each row's group) once rows ``i`` are linked to rows ``j``."""
+    root = root.copy()
+    while True:
+        apart = root[i] != root[j]
+        if not apart.any():
+            return root
+        i, j = i[apart], j[apart]
+        np.minimum.at(root, np.maximum(root[i], root[j]), np.minimum(root[i], root[j]))
+        while (root != root[root]).any():
+            root = root[root]
+
+
 def _compare(ids: np.ndarray, copies: np.ndarray, units: np.ndarray, codes: np.ndarray, right: np.ndarray, table: int, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Links and group label of each vector of one bucket (or two of its blocks).
 
     ``right`` marks the second block; without one, all pairs of the first count. Pairs
-    that share a bucket in an earlier table were counted there.
+    that share a bucket in an earlier table were counted there. Slices of rows bound the
+    pairs that are held at a time.
     """
-    a, b = (np.flatnonzero(~right), np.flatnonzero(right)) if right.any() else (np.arange(len(ids)),) * 2
-    i, j = np.nonzero(units[a] @ units[b].T >= least)
-    i, j = a[i], b[j]
-    new = (i < j) if not right.any() else np.ones(len(i), bool)
-    i, j = i[new], j[new]
-    new = ~(codes[i, :table] == codes[j, :table]).any(axis=1)
-    i, j = i[new], j[new]
-    links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
-    label = ids.copy()
-    while True:
-        low = label.copy()
-        np.minimum.at(low, i, label[j])
-        np.minimum.at(low, j, low[i])
-        if (low == label).all():
-            return links.astype(np.int64), label
-        label = low
+    n, two = len(ids), right.any()
+    a, b = (np.flatnonzero(~right), np.flatnonzero(right)) if two else (np.arange(n),) * 2
+    order = np.argsort(ids)
+    place = np.argsort(order)
+    links, root, others = np.zeros(n), np.arange(n), units[b].T
+    for at in range(0, len(a), SLICE_ROWS):
+        i, j = np.nonzero(units[a[at : at + SLICE_ROWS]] @ others >= least)
+        i, j = a[at + i], b[j]
+        new = np.ones(len(i), bool) if two else i < j
+        for earlier in range(table):
+            new &= codes[i, earlier] != codes[j, earlier]
+        i, j = i[new], j[new]
+        links += np.bincount(i, copies[j], n) + np.bincount(j, copies[i], n)
+        root = _joined(root, place[i], place[j])
+    return links.astype(np.int64), ids[order][root[place]]
 
 
 def deal_buckets(coded: DataFrame, tables: int) -> DataFrame:
