@@ -95,27 +95,32 @@ def train(rows: list[list[int]], labels: np.ndarray, copies: np.ndarray, buckets
     return FactorizationMachine(buckets, float(values[size, 0]), values[:size, 0], values[:size, 1:])
 
 
-def _telling_buckets(labelled: DataFrame) -> list[int]:
-    """The buckets that stand in more toxic rows than chance explains, by chi-square.
-
-    Those that mark clean rows are left out: a long harmless text must not outvote an insult in it.
-    """
+def _bucket_counts(rows: DataFrame) -> DataFrame:
+    """(bucket, docs): in how many of the texts each bucket's terms stand."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {0: [], 1: []}
-            for text, label in zip(batch["text"], batch["label"].to_pylist()):
-                found[label] += {b for w in words(text.as_py()) for b in word_buckets(w)}
-            for label, buckets in found.items():
-                values, counts = np.unique(np.array(buckets, dtype=np.int64), return_counts=True)
-                yield pa.record_batch({"bucket": values, "docs": counts, "toxic": counts * label})
-
-    totals = labelled.agg(F.count("*").cast("double").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).cast("double").alias("p")).first()
-    n, p = totals["n"], totals["p"]
-    seen = labelled.mapInArrow(count, "bucket long, docs long, toxic long").groupBy("bucket").agg(F.sum("docs").cast("double").alias("docs"), F.sum("toxic").cast("double").alias("toxic"))
+            found = [b for text in batch["text"] for b in {b for w in words(text.as_py()) for b in word_buckets(w)}]
+            buckets, docs = np.unique(np.array(found, dtype=np.int64), return_counts=True)
+            yield pa.record_batch({"bucket": buckets, "docs": docs})
+
+    return rows.select("text").mapInArrow(count, "bucket long, docs long").groupBy("bucket").agg(F.sum("docs").cast("double").alias("docs"))
+
+
+def _telling_buckets(clean: DataFrame, clean_rows: int, toxic: DataFrame) -> list[int]:
+    """The buckets that stand in more of the ``toxic`` rows than chance explains, by chi-square.
+
+    ``clean`` counts the buckets of the clean rows. Those that mark clean rows are left
+    out: a long harmless text must not outvote an insult in it.
+    """
+    p = float(toxic.count())
+    n = clean_rows + p
+    counts = _bucket_counts(toxic).withColumnRenamed("docs", "toxic").join(clean, "bucket", "left")
+    counts = counts.withColumn("docs", F.col("toxic") + F.coalesce("docs", F.lit(0.0)))
     spread = F.col("docs") * (n - F.col("docs")) * p * (n - p)
-    strength = F.when(spread > 0, n * F.pow(n * F.col("toxic") - p * F.col("docs"), 2) / spread).otherwise(0.0)
-    best = seen.where((F.col("toxic") >= MIN_DOCUMENTS) & (n * F.col("toxic") > p * F.col("docs")) & (strength >= MIN_CHI_SQUARE))
+    excess = n * F.col("toxic") - p * F.col("docs")
+    strength = F.when(spread > 0, n * F.pow(excess, 2) / spread).otherwise(0.0)
+    best = counts.where((F.col("toxic") >= MIN_DOCUMENTS) & (excess > 0) & (strength >= MIN_CHI_SQUARE))
     return sorted(r["bucket"] for r in best.select("bucket").collect())
 
 
@@ -145,27 +150,28 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """
     chosen = written(labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("label")).orderBy(F.xxhash64(id_col), "label").limit(max_labels), "labels")
     labelled = written(docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col).select("text", "label"), "labelled")
-    buckets = {b: i for i, b in enumerate(_telling_buckets(labelled))}
-    model = _trained(labelled, buckets)
-    for _ in range(PASSES - 1):
-        found = set(_telling_buckets(_without_found(labelled, model))) - set(buckets)
-        if not found:
+    clean_rows, toxic = labelled.where("label = 0"), labelled.where("label = 1")
+    clean, n_clean = written(_bucket_counts(clean_rows), "clean_terms"), clean_rows.count()
+    buckets, missed = {}, toxic
+    for step in range(PASSES):
+        found = set(_telling_buckets(clean, n_clean, missed)) - set(buckets)
+        if step and not found:
             break
         buckets = {b: i for i, b in enumerate([*buckets, *sorted(found)])}
         model = _trained(labelled, buckets)
+        missed = _missed(toxic, model)
     return model
 
 
-def _without_found(labelled: DataFrame, model: FactorizationMachine) -> DataFrame:
-    """The clean rows, and the toxic ones that the model misses."""
+def _missed(toxic: DataFrame, model: FactorizationMachine) -> DataFrame:
+    """The toxic rows that the model takes for clean."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         indexes = _indexer(model.buckets)
         for batch in batches:
-            missed = model.predict([indexes(t.as_py()) for t in batch["text"]]) < TOXIC_FROM
-            yield batch.filter(pa.array(missed | (batch["label"].to_numpy() == 0)))
+            yield batch.filter(pa.array(model.predict([indexes(t.as_py()) for t in batch["text"]]) < TOXIC_FROM))
 
-    return labelled.mapInArrow(run, labelled.schema)
+    return toxic.mapInArrow(run, toxic.schema)
 
 
 def _trained(labelled: DataFrame, buckets: dict[int, int]) -> FactorizationMachine:
