@@ -142,6 +142,20 @@ def test_blank_lines_and_clashing_columns_survive_line_dedup(spark):
     assert {(r.n_equal, r.near, r.row) for r in rows.values()} == {(8, "mine", "x")}
 
 
+def test_line_dedup_passes_numbers_on_until_lines_are_compared(spark, monkeypatch):
+    write, texts = line_dedup.written, []
+
+    def recorded(df, name):
+        texts.extend([name] if "line:string" in df.schema.simpleString() else [])
+        return write(df, name)
+
+    monkeypatch.setattr(line_dedup, "written", recorded)
+    line = "the ferry to the island leaves at nine in the morning"
+    rows = line_dedup.dedup_lines(_documents(spark, [line, line.replace("nine", "five"), "quite another line, about trains and buses"])).collect()
+    assert sorted((r.doc_id, r.n_near) for r in rows) == [(0, 0), (1, 1), (2, 0)]
+    assert texts == ["line_texts"]
+
+
 def test_near_agrees_with_levenshtein_on_long_lines(spark):
     r = random.Random(8)
     base, pairs = "".join(r.choices("abcd é漢", k=150)), []
