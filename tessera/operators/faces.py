@@ -18,6 +18,8 @@ from tessera.operators import vectors as vec
 
 #: The weights travel with every task, so larger networks are refused.
 MAX_UNITS = 100_000
+#: Photos whose pixels a task holds at once.
+PHOTOS_AT_ONCE = 500
 
 
 def labelled_photos(images: DataFrame) -> DataFrame:
@@ -44,16 +46,19 @@ def bitmap_pixels(content: bytes, side: int) -> tuple[np.ndarray | None, str | N
     return (pixels, None) if pixels.min() < pixels.max() else (None, "a single colour")
 
 
-def read_photos(photos: DataFrame, side: int = 24) -> tuple[DataFrame, DataFrame]:
-    """(photos with their scaled ``pixels``, rejected files with an ``error``)."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+def scaled_photos(batches: Iterator[pa.RecordBatch], side: int) -> Iterator[pa.RecordBatch]:
+    """Photos with their scaled ``pixels`` or an ``error``, a few at a time: pixels take far more room than files."""
+    for whole in batches:
+        for start in range(0, whole.num_rows, PHOTOS_AT_ONCE):
+            batch = whole.slice(start, PHOTOS_AT_ONCE)
             read = [bitmap_pixels(c.as_py() or b"", side) for c in batch["content"]]
             scaled = [None if p is None else (p - p.mean()) / p.std() for p, _ in read]
             yield pa.record_batch([batch["path"], batch["split"], batch["label"], pa.array(scaled, pa.list_(pa.float32())), pa.array([e for _, e in read], pa.string())], names=["path", "split", "label", "pixels", "error"])
 
-    read = photos.mapInArrow(run, "path string, split string, label string, pixels array<float>, error string")
+
+def read_photos(photos: DataFrame, side: int = 24) -> tuple[DataFrame, DataFrame]:
+    """(photos with their scaled ``pixels``, rejected files with an ``error``)."""
+    read = photos.mapInArrow(lambda batches: scaled_photos(batches, side), "path string, split string, label string, pixels array<float>, error string")
     return read.where("error is null").drop("error"), read.where("error is not null").drop("pixels")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import struct
 
 import numpy as np
+import pyarrow as pa
 
 from tessera.operators import close_vectors, faces
 from tessera.plans import faces as face_jobs
@@ -106,3 +107,12 @@ def test_far_blocks_are_not_compared(spark):
     df = spark.createDataFrame(rows, "id string, embedding array<float>")
     pivots = np.array([[1000.0 * i, 0.0] for i in range(5)])
     assert close_vectors._deal(df, pivots, 3.0).count() == 50
+
+
+def test_pixels_of_a_large_batch_are_held_a_few_photos_at_a_time():
+    pixels = np.random.default_rng(3).integers(0, 256, (5, 5, 3), np.uint8)
+    n = 2 * faces.PHOTOS_AT_ONCE + 1
+    batch = pa.record_batch([pa.array([str(i) for i in range(n)]), pa.array(["val"] * n), pa.array(["Ann"] * n), pa.array([_bitmap(pixels)] * n)], names=["path", "split", "label", "content"])
+    parts = list(faces.scaled_photos(iter([batch]), 5))
+    assert max(part.num_rows for part in parts) <= faces.PHOTOS_AT_ONCE
+    assert [path for part in parts for path in part["path"].to_pylist()] == batch["path"].to_pylist()
