@@ -5,6 +5,7 @@ from __future__ import annotations
 import struct
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from tessera.operators import close_vectors, faces
@@ -116,3 +117,13 @@ def test_pixels_of_a_large_batch_are_held_a_few_photos_at_a_time():
     parts = list(faces.scaled_photos(iter([batch]), 5))
     assert max(part.num_rows for part in parts) <= faces.PHOTOS_AT_ONCE
     assert [path for part in parts for path in part["path"].to_pylist()] == batch["path"].to_pylist()
+
+
+def test_vectors_in_reach_of_all_pivots_are_copied_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(close_vectors, "DEALT_AT_ONCE", 100)
+    vectors = np.random.default_rng(4).normal(size=(60, 8))
+    batch = pd.DataFrame({"id": [str(i) for i in range(60)], "embedding": list(vectors)})
+    parts = list(close_vectors._in_reach(iter([batch]), vectors[:20], 100.0))
+    assert max(len(part) for part in parts) <= 100
+    rows = pd.concat(parts)
+    assert len(rows) == 60 * 20 and rows["home"].sum() == 60 and not rows.duplicated(["id", "pivot"]).any()
