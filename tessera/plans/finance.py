@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import finance as fin
-from tessera.operators.star import Star, audit_keys, key_usage, transactions_with_unknown_keys
+from tessera.operators.star import Star, audit_keys, key_usage, load_fact, rows_of_transactions_with, transactions_with_unknown_keys, unknown_keys
 from tessera.session import run_folder, use_utc
 from tessera.sources.sinks import write_table
 from tessera.sources.tables import table_path
@@ -31,9 +31,13 @@ def finance_key_audit(spark: SparkSession, root: str) -> DataFrame:
     are written to the table ``unknown_keys`` of the run folder."""
     star = load_star(spark, root)
     run = run_folder(spark, "finance_key_audit")
-    write_table(key_usage(star.fact, star.dims), os.path.join(run, "key_usage"))
-    usage = spark.read.schema("dimension string, key string, transactions bigint, member boolean").parquet(os.path.join(run, "key_usage"))
-    write_table(transactions_with_unknown_keys(star.fact, usage), os.path.join(run, "unknown_keys"))
+    columns = "dimension string, key string, transactions bigint, member boolean"
+    usage = spark.read.schema(columns).parquet(write_table(key_usage(star.fact, star.dims), os.path.join(run, "key_usage")))
+    # A table of their own tells Spark how few these keys are before it plans the join with all keys in use.
+    unknown = spark.read.schema(columns).parquet(write_table(unknown_keys(usage), os.path.join(run, "keys_without_member")))
+    # Only the few transactions to set aside are cleared of copies, not the whole fact again.
+    rows = load_fact(spark, write_table(rows_of_transactions_with(star.fact, unknown), os.path.join(run, "rows_with_unknown_keys")))
+    write_table(transactions_with_unknown_keys(rows, unknown), os.path.join(run, "unknown_keys"))
     return audit_keys(usage)
 
 

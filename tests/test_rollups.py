@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tessera.operators.inventory import usage_below
-from tessera.operators.star import FACT_SCHEMA, audit_keys, key_usage, transactions_with_unknown_keys
+from tessera.operators.star import DIMS_SCHEMA, FACT_SCHEMA, audit_keys, key_usage, rows_of_transactions_with, transactions_with_unknown_keys, unknown_keys
 from tessera.operators.timeseries import regularize_by_gaps
 from tessera.operators.visits import source_credit
+from tessera.plans import finance
 from tessera.plans.streams import card_click_rate
 from tessera.sources.bus import BUS_SCHEMA
 
@@ -67,6 +68,29 @@ def test_unknown_keys_are_counted_and_their_transactions_set_aside(spark):
     assert [tuple(r)[2:] for r in audit_keys(key_usage(fact.limit(0), dims.limit(0))).collect()] == [(0,) * 5] * 20
 
 
+def test_the_key_audit_clears_only_transactions_to_set_aside_of_copies(spark, tmp_path, monkeypatch):
+    row = lambda i, customer, merchant, amount=1.0: {"transaction_id": i, "transaction_date_key": 20240101, "customer_id": customer, "merchant_id": merchant, "amount": amount}
+    # "1" comes as a copy, "2" in versions that differ in a key or only in the amount, one of them without fault.
+    rows = [row("1", "C9", "M1"), row("1", "C9", "M1"), row("2", "", "M9"), row("2", "", "M1"), row("2", "", "M1", None), row("2", "C1", "M1"), row("3", None, None), row("4", "C1", "M1"), row("4", "C1", "M1")]
+    fact = spark.createDataFrame(rows, FACT_SCHEMA)
+    dims = spark.createDataFrame([("customer", "C1", "name", "x"), ("merchant", "M1", "name", "x"), ("date", "20240101", "day", "1")], DIMS_SCHEMA)
+    fact.write.parquet(str(tmp_path / "fin_transactions.parquet"))
+    dims.write.parquet(str(tmp_path / "fin_dims.parquet"))
+    monkeypatch.setattr(finance, "run_folder", lambda spark, job: str(tmp_path / job))
+    found = {r.key_column: tuple(r)[2:] for r in finance.finance_key_audit(spark, str(tmp_path)).collect()}
+    assert found["customer_id"] == (6, 1, 3, 2, 0)
+    aside = spark.read.parquet(str(tmp_path / "finance_key_audit" / "unknown_keys"))
+    usage = key_usage(fact, dims)
+    whole = transactions_with_unknown_keys(fact, usage)
+    assert aside.columns == whole.columns and sorted(map(str, aside.collect())) == sorted(map(str, whole.collect()))
+    assert sorted((r.transaction_id, r.customer_id, r.amount, r.unknown_keys) for r in aside.where("merchant_id = 'M1' AND amount = 1").collect()) == [
+        ("1", "C9", 1.0, ["customer_id"]), ("2", "", 1.0, ["customer_id", "customer_id", "merchant_id"]), ("2", "C1", 1.0, ["customer_id", "customer_id", "merchant_id"])
+    ]
+    picked = rows_of_transactions_with(fact, unknown_keys(usage))
+    assert sorted(r.transaction_id for r in picked.collect()) == ["1", "1", "2", "2", "2", "2"]
+    assert spark.read.parquet(str(tmp_path / "finance_key_audit" / "rows_with_unknown_keys")).count() == 6
+
+
 def test_a_second_run_counts_only_new_click_events(spark, tmp_path):
     start = dt.datetime(2024, 3, 4)
 
