load_finance_warehouse: parse CSV files once where no line is rejected

Symptom: Every table's CSV files were parsed twice, once for the typed rows and once more for the rejected lines.
Evidence: 20 dimensions and 1.2 million transactions (0.02 GB): 4,960,128 rows read, 1570 JVM CPU seconds a GB.
Fix: Rejected lines are counted while the typed rows are written. Only a table that has such lines is parsed again to set them aside.
Effect: at 1 GB of input CPU 586 -> 598 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 2.51 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2479 -> 2336 s, shuffle 0.76 -> 0.76 GB, spill 0.47 -> 0.47 GB, read 26.93 -> 15.06 GB, longest task 45 -> 53 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 509 -> 586 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 2.51 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,13 +18,15 @@ def load_tables(spark: SparkSession, files: dict[str, tuple[str, StructType]], o
     """Load each table's CSV files into ``<out>/<table>`` under its declared schema.
 
     ``files`` has (path, schema) by table name. A line with a value that doesn't fit its
-    type goes to ``<out>/<table>_rejects`` as it was read.
+    type goes to ``<out>/<table>_rejects`` as it was read. Files are parsed a second time
+    only for a table that has such lines.
     """
     loaded = {}
     for name, (path, schema) in files.items():
-        good, rejected = load_csv(spark, path, schema)
-        write_table(rejected, os.path.join(out, f"{name}_rejects"))
+        misfits = Observation()
+        good, rejected = load_csv(spark, path, schema, misfits=misfits)
         loaded[name] = spark.read.schema(schema).parquet(write_table(good, os.path.join(out, name), schema=schema))
+        write_table(rejected if misfits.get["lines"] else rejected.limit(0), os.path.join(out, f"{name}_rejects"))
     return loaded
 
 

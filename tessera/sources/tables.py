@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -38,16 +38,18 @@ def read_lines(spark: SparkSession, glob: str, skip_header: bool = False) -> Dat
     return df.select(F.col("_metadata.file_path").alias("file_name"), "line")
 
 
-def load_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> tuple[DataFrame, DataFrame]:
+def load_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True, misfits: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """(typed rows, rejected lines) of CSV files, columns taken by position.
 
     Quoted fields may hold commas, doubled quotes and line breaks; text keeps its outer
     spaces; empty fields are null. A line with a value that doesn't fit its type is
-    rejected whole, with its text in ``line``.
+    rejected whole, with its text in ``line``. Once the typed rows were written,
+    ``misfits`` tells how many ``lines`` were rejected.
     """
     options = {"header": header, "escape": '"', "multiLine": True, "lineSep": "\n", "columnNameOfCorruptRecord": "line"}
     rows = spark.read.options(**options).schema(StructType([*schema.fields, StructField("line", StringType())])).csv(path)
-    return rows.where("line IS NULL").drop("line"), rows.where("line IS NOT NULL")
+    seen = rows.observe(misfits, F.count("line").alias("lines")) if misfits is not None else rows
+    return seen.where("line IS NULL").drop("line"), rows.where("line IS NOT NULL")
 
 
 def load_jsonl(spark: SparkSession, glob: str, schema: str | StructType | None = None) -> DataFrame:
