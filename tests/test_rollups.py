@@ -11,8 +11,9 @@ from tessera.operators.star import DIMS_SCHEMA, FACT_SCHEMA, audit_keys, key_usa
 from tessera.operators.timeseries import regularize_by_gaps
 from tessera.operators.visits import source_credit
 from tessera.plans import finance
-from tessera.plans.streams import card_click_rate
+from tessera.plans.streams import card_click_rate, click_events_windowed_parquet
 from tessera.sources.bus import BUS_SCHEMA
+from tessera.streaming import jobs
 
 ASSETS = "asset_id string, parent_id string, asset_type string, size_bytes bigint"
 
@@ -105,3 +106,22 @@ def test_a_second_run_counts_only_new_click_events(spark, tmp_path):
     assert deliver(*first) == {1: (1, 1), 2: (1, 0), None: (1, 0)}
     # A retry that is older than the first delivery counts in its place; the others change nothing.
     assert deliver((3, 1, '"a"', 3, "false"), (4, 9, '"b"', 7, "true"), first[2]) == {3: (1, 0), 2: (1, 0), None: (1, 0)}
+
+
+def test_click_archive_parses_each_record_once(spark, tmp_path, monkeypatch):
+    at = dt.datetime(2024, 3, 4, 5, 6, 7)
+    # Click events made up for the test: a good one, delivered twice, an empty object, text after the JSON, no UTF-8, and nothing.
+    values = [b'{"properties": {"referrer_id": 7.0}}'] * 2 + [b"{}", b"{} {}", b"\xff", b""]
+    rows = [("click-events", 0, offset, at, None, bytearray(value)) for offset, value in enumerate(values)]
+    spark.createDataFrame(rows, BUS_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "bus_records.parquet"))
+    plans, write = [], jobs.write_batch_folder
+
+    def kept(df, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan())
+        write(df, *args)
+
+    monkeypatch.setattr(jobs, "write_batch_folder", kept)
+    found = click_events_windowed_parquet(spark, str(tmp_path)).collect()
+    assert sorted((r.properties_referrer_id or "", r.window_start) for r in found) == [("", at.replace(second=0)), ("7.0", at.replace(second=0)), ("7.0", at.replace(second=0))]
+    # The check that nothing follows the value takes two parses, the value itself one.
+    assert [str(plan.toString()).lower().count("parsejson") for plan in plans] == [3]
